@@ -41,8 +41,8 @@ def running_max_before(df: DataFrame, order: list[str], value: str, out: str,
     # Every column passes through the scan, so callers should select only the
     # columns they need first.
     kept = [f for f in joined.schema.fields if f.name not in ("_v", _BEFORE)]
-    scanned = joined.mapInPandas(_scan, T.StructType([*kept, T.StructField("_prior", T.LongType())]))
-    return scanned.withColumn(out, F.timestamp_micros("_prior")).drop("_prior")
+    scanned = joined.mapInPandas(_scan, T.StructType([*kept, T.StructField("_prior_micros", T.LongType())]))
+    return scanned.withColumn(out, F.timestamp_micros("_prior_micros")).drop("_prior_micros")
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,5 +63,5 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         prior = np.fmax(prior, carried)
         carried = np.fmax(carried, upto[-1])
         out = pdf.drop(columns=["_v", _BEFORE])
-        out["_prior"] = pd.array(np.where(np.isnan(prior), None, prior), dtype="Int64")
+        out["_prior_micros"] = pd.array(np.where(np.isnan(prior), None, prior), dtype="Int64")
         yield out
