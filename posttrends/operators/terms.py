@@ -62,12 +62,13 @@ def _label_terms_by_join(df: DataFrame, watch_terms: DataFrame, token: str, out:
     if lengths is None:
         raise ValueError("watch terms longer than 10,000 characters are not supported")
     tok = F.col("_tok")
-    pieces = []
-    for (length,) in (tuple(r) for r in lengths):
-        starts = F.sequence(F.lit(1), F.length(tok) - F.lit(length - 1))
-        pieces.append(F.when(F.length(tok) >= F.lit(length),
-                             F.transform(starts, lambda i, n=length: F.substring(tok, i, n)))
-                      .otherwise(F.array().cast("array<string>")))
+
+    def substrings(n: int):
+        starts = F.sequence(F.lit(1), F.length(tok) - F.lit(n - 1))
+        return (F.when(F.length(tok) >= F.lit(n), F.transform(starts, lambda i: F.substring(tok, i, F.lit(n))))
+                .otherwise(F.array().cast("array<string>")))
+
+    pieces = [substrings(int(r["l"])) for r in lengths]
     distinct_tokens = df.select(F.col(token).alias("_tok")).where(tok.isNotNull()).distinct()
     subs = distinct_tokens.select("_tok", F.explode(F.flatten(F.array(*pieces))).alias("term")).distinct()
     best = (subs.join(terms, "term")
