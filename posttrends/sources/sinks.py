@@ -108,7 +108,12 @@ def read_reports(spark: SparkSession, dest: str) -> DataFrame:
     return df.select("report", hour_from_label(F.col("hour").cast("string")).alias("hour"), "key", "n", "rank")
 
 
-CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# Null keys are written as an empty field and '' as a quoted empty field, so
+# the two read back differently.
+CSV_WRITE_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# On read, an unquoted empty field becomes the parser's null marker (which no
+# key equals) and then null; a quoted empty field stays ''.
+CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
 
 def export_reports_csv(reports: DataFrame, dest: str) -> None:
@@ -120,13 +125,13 @@ def export_reports_csv(reports: DataFrame, dest: str) -> None:
     (reports.withColumn("hour", hour_label(F.col("hour")))
      .repartition("report", "hour").sortWithinPartitions("report", "hour", "rank")
      .select("key", "n", "report", "hour")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .partitionBy("report", "hour").csv(dest))
 
 
 def read_exported_csv(spark: SparkSession, dest: str) -> DataFrame:
     """Read exported report files back: ``report, hour, line_no, key, n``."""
-    raw = (spark.read.schema("key string, n bigint").options(**CSV_OPTIONS)
+    raw = (spark.read.schema("key string, n bigint").options(**CSV_READ_OPTIONS)
            .option("multiLine", "true").option("basePath", dest).csv(dest)
            .withColumn("_file", F.input_file_name())
            .withColumn("_seq", F.monotonically_increasing_id()))

@@ -168,35 +168,39 @@ class FeedStreamJob:
         return writer.start()
 
     # -- readers -------------------------------------------------------------
+    def _read(self, name: str, schema: str) -> DataFrame:
+        """A written output, or an empty frame before anything was written."""
+        if not self._exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def reports(self) -> DataFrame:
-        df = self.spark.read.schema(REPORT_SCHEMA).parquet(self.path("reports"))
+        df = self._read("reports", REPORT_SCHEMA)
         return df.select("report", hour_from_label(F.col("hour")).alias("hour"), "key", "n", "rank")
 
     def flat_summary(self) -> DataFrame:
-        df = (self.spark.read.schema(FLAT_SCHEMA).parquet(self.path("flat"))
-              .where(F.col("table").isin(*sinks.FLAT_TABLES)))
+        df = self._read("flat", FLAT_SCHEMA).where(F.col("table").isin(*sinks.FLAT_TABLES))
         return (df.groupBy("table", "hour").agg(F.count(F.lit(1)).alias("rows"))
                 .select("table", hour_from_label(F.col("hour")).alias("hour"), "rows"))
 
     def quarantine(self) -> DataFrame:
-        df = self.spark.read.schema(FLAT_SCHEMA).parquet(self.path("flat")).where(F.col("table") == sinks.QUARANTINE)
+        df = self._read("flat", FLAT_SCHEMA).where(F.col("table") == sinks.QUARANTINE)
         return df.select("line_id", "archive_file", "received_at", "value", "reason")
 
     def late_posts(self) -> DataFrame:
-        df = self.spark.read.schema("line_id bigint, id bigint, ts timestamp, received_at timestamp, "
-                                    "watermark timestamp").parquet(self.path("late"))
+        df = self._read("late", "line_id bigint, id bigint, ts timestamp, received_at timestamp, "
+                                "watermark timestamp")
         return df.select("line_id", "id", "ts", "received_at", "watermark")
 
     def kind_counts(self) -> DataFrame:
-        df = self.spark.read.schema("ingest_hour string, kind string, lines bigint").parquet(self.path("kinds"))
+        df = self._read("kinds", "ingest_hour string, kind string, lines bigint")
         return (df.groupBy("ingest_hour", "kind").agg(F.sum("lines").cast("long").alias("lines"))
                 .select(hour_from_label(F.col("ingest_hour")).alias("ingest_hour"), "kind", "lines"))
 
     def volume(self) -> DataFrame:
         """Posts, distinct authors and distinct post ids per creation hour, over
         every author row the stream has written so far (late posts included)."""
-        authors = (self.spark.read.schema(FLAT_SCHEMA).parquet(self.path("flat"))
-                   .where(F.col("table") == "authors"))
+        authors = self._read("flat", FLAT_SCHEMA).where(F.col("table") == "authors")
         return (authors.groupBy("hour").agg(F.count(F.lit(1)).alias("posts"),
                                             F.count_distinct("value").alias("authors"),
                                             F.count_distinct("id").alias("ids"))
