@@ -17,6 +17,12 @@ DAY_SECONDS = 86_400
 CLOSED_SIDES = ("left", "right", "both")
 
 
+def _floor_to(micros: Column, step: int) -> Column:
+    """Round epoch microseconds down to a multiple of ``step``, in exact
+    integer arithmetic (``pmod`` is never negative)."""
+    return micros - F.pmod(micros, F.lit(step))
+
+
 def _check_closed(closed: str) -> None:
     if closed not in CLOSED_SIDES:
         raise ValueError(f"closed must be one of {CLOSED_SIDES}, got {closed!r}")
@@ -34,7 +40,7 @@ def hour_start(ts: Column, closed: str = "left") -> Column:
     micros = F.unix_micros(ts)
     if closed == "right":
         micros = micros - F.lit(1)
-    return F.timestamp_micros(F.floor(micros / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
+    return F.timestamp_micros(_floor_to(micros, HOUR_MICROS))
 
 
 def hour_starts(ts: Column, closed: str = "left") -> Column:
@@ -47,7 +53,7 @@ def hour_starts(ts: Column, closed: str = "left") -> Column:
     if closed != "both":
         return F.array(hour_start(ts, closed))
     micros = F.unix_micros(ts)
-    start = F.floor(micros / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS)
+    start = _floor_to(micros, HOUR_MICROS)
     on_edge = (micros % F.lit(HOUR_MICROS)) == F.lit(0)
     return F.when(on_edge, F.array(F.timestamp_micros(start),
                                    F.timestamp_micros(start - F.lit(HOUR_MICROS))))\
@@ -56,7 +62,8 @@ def hour_starts(ts: Column, closed: str = "left") -> Column:
 
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(DAY_SECONDS)).cast("int"))
+    seconds = F.unix_seconds(ts)
+    return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(DAY_SECONDS))) / F.lit(DAY_SECONDS)).cast("int"))
 
 
 def hour_label(hour: Column) -> Column:

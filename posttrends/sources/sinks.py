@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.text import hashtags_of, tokens_of
@@ -135,7 +135,6 @@ def read_exported_csv(spark: SparkSession, dest: str) -> DataFrame:
            .option("multiLine", "true").option("basePath", dest).csv(dest)
            .withColumn("_file", F.input_file_name())
            .withColumn("_seq", F.monotonically_increasing_id()))
-    from pyspark.sql import Window
     order = Window.partitionBy("_file").orderBy("_seq")
     return raw.select("report", hour_from_label(F.col("hour").cast("string")).alias("hour"),
                       F.row_number().over(order).cast("int").alias("line_no"), "key", "n")

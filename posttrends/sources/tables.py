@@ -66,8 +66,7 @@ def parse_legacy_lines(lines: DataFrame, kind: str, column: str = "value") -> Da
     return lines.select(
         micros.alias("ts"),
         F.nullif(F.when(n >= 2, F.element_at(parts, 2)), F.lit("")).alias(value_name),
-        F.when(id_ok, F.expr("try_cast(element_at(split({c}, '{s}'), -1) AS BIGINT)".format(
-            c=column, s="\\t" if sep == "\t" else sep))).alias("id"),
+        F.when(id_ok, last.try_cast("bigint")).alias("id"),
     )
 
 

@@ -16,6 +16,10 @@ the partitions of the hours concerned:
   rather than dropped; the late post lines are also kept in a side table;
 * :meth:`FeedStreamJob.finish` emits the hours still open when input ends.
 
+Report emissions form a versioned log: each micro-batch writes the hours it
+rebuilt into one ``version=<n>`` folder, and readers keep the newest version
+of each report and hour, so a rebuild never leaves a mix of old and new rows.
+
 Outputs under ``work_dir``: ``flat`` (authors, hashtags, tokens, statuses and
 quarantine rows, by table and hour), ``late``, ``kinds`` (lines per ingest
 hour and kind), ``hours`` (hours touched per batch), ``progress`` and ``reports``; post volume is computed from ``flat`` when read.
@@ -38,7 +42,7 @@ from posttrends.sources import sinks
 
 FLAT_SCHEMA = ("line_id bigint, pos int, ts timestamp, value string, id bigint, archive_file string, "
                "received_at timestamp, reason string, hour string, table string")
-REPORT_SCHEMA = "key string, n bigint, rank int, report string, hour string"
+REPORT_SCHEMA = "report string, hour string, key string, n bigint, rank int, version bigint"
 
 
 class FeedStreamJob:
@@ -135,15 +139,18 @@ class FeedStreamJob:
                    .where(F.col("batch") == batch_id).select("hour").withColumn("_touched", F.lit(True)))
         flagged = hours.join(touched, "hour", "left")
         due = flagged.where(self._closed_before(now) & (F.col("_touched").isNotNull() | ~self._closed_before(before)))
-        self._rebuild([r["hour"] for r in due.collect()])
+        self._rebuild([r["hour"] for r in due.collect()], 2 * batch_id)
 
     def finish(self) -> None:
         """Emit every hour not yet closed when the input has ended."""
         if not self._exists("hours"):
             return
         last = self._max_ts_before(2**62)
+        last_batch = (self.spark.read.schema("max_ts bigint, batch bigint").parquet(self.path("progress"))
+                      .agg(F.max("batch")).collect()[0][0])
         pending = self._hours_with_data().where(~self._closed_before(last))
-        self._rebuild([r["hour"] for r in pending.collect()])
+        # Odd versions sit between the batch before and the batch after.
+        self._rebuild([r["hour"] for r in pending.collect()], 2 * last_batch + 1)
 
     # -- reports -------------------------------------------------------------
     def _flat(self, table: str, hours: list[str]) -> DataFrame:
@@ -151,14 +158,22 @@ class FeedStreamJob:
               .where((F.col("table") == table) & F.col("hour").isin(hours)))
         return df.select("ts", F.col("value").alias(sinks.VALUE_NAMES[table]), "id")
 
-    def _rebuild(self, hours: list[str]) -> None:
-        """Recompute reports and volume for ``hours`` (labels), replacing them."""
+    def _rebuild(self, hours: list[str], version: int) -> None:
+        """Recompute the reports of ``hours`` (labels) as report ``version``.
+
+        Each emission is one folder holding every hour it rebuilt; readers keep
+        the newest version of each report and hour. Rewriting a version (a
+        replayed batch) replaces that folder.
+        """
         if not hours:
             return
-        authors = self._flat("authors", hours)
-        reports = rep.hourly_reports(self._flat("hashtags", hours), authors, self._flat("tokens", hours),
-                                     self.watch_terms, self.stop_words)
-        sinks.write_reports(reports, self.path("reports"))
+        reports = rep.hourly_reports(self._flat("hashtags", hours), self._flat("authors", hours),
+                                     self._flat("tokens", hours), self.watch_terms, self.stop_words)
+        # An emission holds at most k rows per report and hour (plus one row per
+        # watch term), so one file per version is small whatever the input size.
+        (reports.withColumn("hour", hour_label(F.col("hour")))
+         .repartition(1).sortWithinPartitions("report", "hour", "rank")
+         .write.mode("overwrite").parquet(os.path.join(self.path("reports"), f"version={version}")))
 
     # -- running -------------------------------------------------------------
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True,
@@ -175,8 +190,11 @@ class FeedStreamJob:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def reports(self) -> DataFrame:
+        """The newest emitted version of every report and hour."""
         df = self._read("reports", REPORT_SCHEMA)
-        return df.select("report", hour_from_label(F.col("hour")).alias("hour"), "key", "n", "rank")
+        newest = df.groupBy("report", "hour").agg(F.max("version").alias("version"))
+        latest = df.join(newest, ["report", "hour", "version"], "left_semi")
+        return latest.select("report", hour_from_label(F.col("hour")).alias("hour"), "key", "n", "rank")
 
     def flat_summary(self) -> DataFrame:
         df = self._read("flat", FLAT_SCHEMA).where(F.col("table").isin(*sinks.FLAT_TABLES))
