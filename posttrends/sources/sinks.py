@@ -90,6 +90,17 @@ def read_flat_output(spark: SparkSession, dest: str, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _writers(df: DataFrame) -> int:
+    """Number of write tasks for small per-hour groups: every core writes.
+
+    Report groups hold at most k rows each, so hash partitioning on the
+    partition columns cannot skew; an explicit count keeps adaptive execution
+    from merging all hours into one task that writes every file alone.
+    """
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def write_reports(reports: DataFrame, dest: str) -> None:
     """Write ``report, hour, key, n, rank`` partitioned by report and hour label.
 
@@ -98,7 +109,7 @@ def write_reports(reports: DataFrame, dest: str) -> None:
     without rows writes nothing.
     """
     (reports.withColumn("hour", hour_label(F.col("hour")))
-     .repartition("report", "hour").sortWithinPartitions("report", "hour", "rank")
+     .repartition(_writers(reports), "report", "hour").sortWithinPartitions("report", "hour", "rank")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report", "hour").parquet(dest))
 
@@ -123,7 +134,7 @@ def export_reports_csv(reports: DataFrame, dest: str) -> None:
     into a single file. Null keys are written as nothing and '' as ``""``.
     """
     (reports.withColumn("hour", hour_label(F.col("hour")))
-     .repartition("report", "hour").sortWithinPartitions("report", "hour", "rank")
+     .repartition(_writers(reports), "report", "hour").sortWithinPartitions("report", "hour", "rank")
      .select("key", "n", "report", "hour")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .partitionBy("report", "hour").csv(dest))
