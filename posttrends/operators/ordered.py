@@ -3,9 +3,10 @@
 A window ordered over a whole table would move every row into one task. Here
 the table is range-partitioned on the order key instead: each partition holds
 one contiguous slice of the order. The maximum of every slice is computed in
-parallel; the small table of slice maxima (one row per partition, a bound set
-by the caller) is turned into "maximum of all earlier slices" and broadcast;
-finally each slice is scanned once in order to finish the running maximum.
+parallel; the slice maxima (one value per partition, a bound set by the
+caller) become "maximum of all earlier slices", passed to the tasks as a small
+array; finally each slice is scanned once in order to finish the running
+maximum.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,23 +25,33 @@ _BEFORE = "_slice_before"
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, persisted: list | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` among rows strictly earlier in
     ``order`` (null for the first row, and nulls in ``value`` are ignored).
     ``order`` must identify rows uniquely; ``value`` is a timestamp column.
+
+    The range-partitioned rows are persisted, so the pass that finds the
+    slice maxima and the scanning pass read the very same slices; callers
+    should select only the columns they need first.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    micros = df.withColumn("_v", F.unix_micros(F.col(value)))
-    ranged = micros.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
-    slice_max = ranged.groupBy(_PART).agg(F.max("_v").alias("_slice_max"))
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # At most ``n`` rows: one per slice.
-    before = slice_max.select(_PART, F.max("_slice_max").over(earlier).alias(_BEFORE))
-    joined = (ranged.join(F.broadcast(before), _PART, "left").drop(_PART)
-              .sortWithinPartitions(*order))
-    # Every column passes through the scan, so callers should select only the
-    # columns they need first.
+    ranged = (df.withColumn("_v", F.unix_micros(F.col(value)))
+              .repartitionByRange(n, *order)
+              .withColumn(_PART, F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    if persisted is not None:
+        persisted.append(ranged)
+    # At most ``n`` rows, one per slice.
+    maxima = {r[_PART]: r["m"] for r in ranged.groupBy(_PART).agg(F.max("_v").alias("m")).collect()}
+    before, running = [], None
+    for part in range(n):
+        before.append(running)
+        m = maxima.get(part)
+        if m is not None and (running is None or m > running):
+            running = m
+    prefix = F.element_at(F.array(*[F.lit(b).cast("bigint") for b in before]), F.col(_PART) + F.lit(1))
+    joined = ranged.withColumn(_BEFORE, prefix).drop(_PART).sortWithinPartitions(*order)
     kept = [f for f in joined.schema.fields if f.name not in ("_v", _BEFORE)]
     scanned = joined.mapInPandas(_scan, T.StructType([*kept, T.StructField("_prior_micros", T.LongType())]))
     return scanned.withColumn(out, F.timestamp_micros("_prior_micros")).drop("_prior_micros")

@@ -1,6 +1,6 @@
 """Watch-term labels and stop-word removal for tokens.
 
-Both lists are small reference tables. When a list fits under a checked bound
+Both lists are small lookup tables. When a list fits under a checked bound
 it is inlined into the plan as literals (an ordered CASE chain, or a hash set
 for stop words), which keeps the per-row work inside generated code. Beyond the
 bound the same result comes from joins over the distinct tokens, so no list of

@@ -101,7 +101,7 @@ def backfill_hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_hourly_reports_closed_right(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same span with the original hour edge (h, h+1]."""
+    """The same span with the legacy hour edge (h, h+1], which reproduces earlier published report files."""
     return _backfill(spark, data_dir, "right")
 
 

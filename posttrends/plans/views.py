@@ -76,7 +76,7 @@ REPORT_SQL = {
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the flat tables and reference lists as temporary views."""
+    """Register the flat tables and lookup lists as temporary views."""
     for name in VIEW_TABLES:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return list(VIEW_TABLES)

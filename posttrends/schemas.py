@@ -1,4 +1,4 @@
-"""Declared schemas of the raw feed, the flat tables and the reference lists."""
+"""Declared schemas of the raw feed, the flat tables and the lookup lists."""
 
 from __future__ import annotations
 

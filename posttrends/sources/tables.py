@@ -30,7 +30,7 @@ def read_flat(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -
     ``post_statuses``) stored as Parquet, as quoted CSV, or as the legacy
     headerless comma or tab separated text.
 
-    ``fmt="legacy"`` reads the original unquoted exports with
+    ``fmt="legacy"`` reads the legacy unquoted exports with
     :func:`read_legacy_csv` (statuses are tab separated).
     """
     schema = schemas.TABLES[kind]

@@ -103,7 +103,8 @@ class FeedStreamJob:
 
         posts = classified.where(F.col("kind") == "post").select("line_id", "id", "ts", "received_at")
         before = self._max_ts_before(batch_id)
-        seen = running_max_before(posts, ["received_at", "line_id"], "ts", "_prior")
+        held: list = []
+        seen = running_max_before(posts, ["received_at", "line_id"], "ts", "_prior", persisted=held)
         prior = F.unix_micros("_prior")
         if before is not None:
             prior = F.greatest(F.coalesce(prior, F.lit(before)), F.lit(before))
@@ -112,6 +113,8 @@ class FeedStreamJob:
         (marked.where(F.col("watermark").isNotNull() & (hour_end <= F.unix_micros("watermark")))
          .select("line_id", "id", "ts", "received_at", "watermark")
          .write.mode("overwrite").parquet(os.path.join(self.path("late"), sub)))
+        for frame in held:
+            frame.unpersist()
 
         batch_max = posts.agg(F.max(F.unix_micros("ts"))).collect()[0][0]
         known = [v for v in (before, batch_max) if v is not None]
