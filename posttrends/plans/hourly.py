@@ -177,3 +177,23 @@ def silent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     span = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "h")
     missing = span.join(present, "h", "left_anti")
     return missing.select(F.timestamp_micros(F.col("h") * F.lit(HOUR_MICROS)).alias("hour"))
+
+
+def hashtag_author_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's top-10 hashtags with the number of distinct authors whose
+    posts carry them, to tell broad trends from a few accounts pushing a tag.
+
+    Columns: hour, hashtag, n, rank, authors.
+    """
+    tags = _t(spark, data_dir, "post_hashtags")
+    top = reports.top_hashtags(tags, 10)
+    # Only rows of top hashtags reach the join; the top table holds at most
+    # ten rows per hour.
+    tagged = with_hour(tags.where(F.col("ts").isNotNull())).join(top.select("hour", "hashtag"),
+                                                                 ["hour", "hashtag"], "left_semi")
+    post_authors = _t(spark, data_dir, "post_authors").select("id", "screen_name").distinct()
+    spread = (tagged.select("hour", "hashtag", "id").distinct()
+              .join(post_authors, "id")
+              .groupBy("hour", "hashtag").agg(F.count_distinct("screen_name").alias("authors")))
+    return (top.join(spread, ["hour", "hashtag"], "left")
+            .select("hour", "hashtag", "n", "rank", F.coalesce("authors", F.lit(0)).cast("long").alias("authors")))
