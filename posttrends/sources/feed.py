@@ -18,6 +18,10 @@ POST_KINDS = ("post", "delete", "limit", "other", "malformed", "blank")
 
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
 
+# The characters the regex class \s matches: space, tab, line feed, vertical
+# tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 # 'Mon Mar 02 00:00:00 +0000 2026': weekday, month, day, time, offset, year.
 CREATED_AT_FORM = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
 
@@ -42,7 +46,7 @@ def is_object_text(value: Column) -> Column:
 
     ``from_json`` accepts trailing text after a complete object; this rejects it.
     """
-    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
+    trimmed = F.btrim(value, F.lit(WHITE_SPACE))
     return F.coalesce(trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")), F.lit(False))
 
 
