@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from posttrends.plans.feed import feed_reports
 from posttrends.sources import feed as raw
-from posttrends.streaming import archive
+from posttrends.streaming import archive, monitor
 from posttrends.streaming.pipeline import FeedStreamJob
 from posttrends.streaming.sources import read_feed_stream
 
@@ -108,3 +108,17 @@ def test_archive_stream_exactly_once(spark, scratch):
         archive.start_archive(read_feed_stream(spark, landing, 1), dest, checkpoint).awaitTermination()
     got = sorted((r.line_id, r.value) for r in archive.read_archive(spark, dest).collect())
     assert got == sorted((r.line_id, r.value) for r in _all_lines(spark).collect())
+
+
+def test_kind_counts_stream(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    dest, checkpoint = os.path.join(scratch, "kinds"), os.path.join(scratch, "ck")
+    first = 0
+    for i, rows in enumerate(FILES):
+        _deliver(landing, i, rows, first)
+        first += len(rows)
+        monitor.start_kind_counts(read_feed_stream(spark, landing, 1), dest, checkpoint).awaitTermination()
+    got = sorted((r.ingest_hour.hour, r.kind, r.lines) for r in monitor.read_kind_counts(spark, dest).collect())
+    assert got == [(8, "post", 2), (9, "malformed", 1), (9, "post", 1), (10, "delete", 1), (10, "post", 2),
+                   (12, "blank", 1), (12, "post", 1)]
