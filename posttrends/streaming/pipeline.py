@@ -41,7 +41,7 @@ from posttrends.sources import feed as raw
 from posttrends.sources import sinks
 
 FLAT_SCHEMA = ("line_id bigint, pos int, ts timestamp, value string, id bigint, archive_file string, "
-               "received_at timestamp, reason string, hour string, table string")
+               "received_at timestamp, reason string, table string, hour string, batch bigint")
 REPORT_SCHEMA = "report string, hour string, key string, n bigint, rank int, version bigint"
 
 
@@ -90,12 +90,14 @@ class FeedStreamJob:
 
     def _write_batch(self, classified: DataFrame, batch_id: int) -> None:
         sub = f"batch={batch_id}"
-        # Within a batch, rows are partitioned by table only and sorted by
-        # hour, so a batch writes a few files and the Parquet statistics on
-        # ``hour`` let later hour lookups skip unrelated row groups.
-        rows = sinks.flat_rows(classified)
-        (rows.hint("rebalance", "table").sortWithinPartitions("table", "hour").write.mode("overwrite")
-         .partitionBy("table").parquet(os.path.join(self.path("flat"), sub)))
+        # Flat rows land in table=/hour=/batch= folders. Dynamic partition
+        # overwrite replaces only this batch's leaves, so a replayed batch
+        # rewrites its own rows and nothing else, and an hour's rows can be
+        # read by listing that hour's folder alone.
+        rows = sinks.flat_rows(classified).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        (rows.hint("rebalance", "table", "hour").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("table", "hour", "batch").parquet(self.path("flat")))
 
         (classified.groupBy(hour_label(hour_start(F.col("received_at"))).alias("ingest_hour"), "kind")
          .agg(F.count(F.lit(1)).alias("lines"))
@@ -122,9 +124,8 @@ class FeedStreamJob:
         self.spark.createDataFrame([(overall, batch_id)], "max_ts bigint, batch bigint") \
             .write.mode("overwrite").parquet(os.path.join(self.path("progress"), sub))
 
-        flat = self.spark.read.schema(FLAT_SCHEMA).parquet(os.path.join(self.path("flat"), sub))
-        (flat.where(F.col("table") != sinks.QUARANTINE).select("hour").distinct()
-         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+        (classified.where(F.col("kind") == "post").select(hour_label(hour_start(F.col("ts"))).alias("hour"))
+         .distinct().withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(os.path.join(self.path("hours"), sub)))
 
     def _closed_before(self, max_ts: int | None) -> F.Column:
@@ -157,9 +158,14 @@ class FeedStreamJob:
 
     # -- reports -------------------------------------------------------------
     def _flat(self, table: str, hours: list[str]) -> DataFrame:
-        df = (self.spark.read.schema(FLAT_SCHEMA).parquet(self.path("flat"))
-              .where((F.col("table") == table) & F.col("hour").isin(hours)))
-        return df.select("ts", F.col("value").alias(sinks.VALUE_NAMES[table]), "id")
+        """Rows of ``table`` in ``hours``, listing only those hour folders."""
+        paths = [p for p in (os.path.join(self.path("flat"), f"table={table}", f"hour={h}") for h in hours)
+                 if self._exists(os.path.relpath(p, self.work))]
+        name = sinks.VALUE_NAMES[table]
+        if not paths:
+            return self.spark.createDataFrame([], f"ts timestamp, {name} string, id bigint")
+        df = self.spark.read.schema(FLAT_SCHEMA).option("basePath", self.path("flat")).parquet(*paths)
+        return df.select("ts", F.col("value").alias(name), "id")
 
     def _rebuild(self, hours: list[str], version: int) -> None:
         """Recompute the reports of ``hours`` (labels) as report ``version``.
