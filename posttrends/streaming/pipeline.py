@@ -61,8 +61,11 @@ class FeedStreamJob:
 
     # -- state ---------------------------------------------------------------
     def _exists(self, name: str) -> bool:
+        return self._path_exists(self.path(name))
+
+    def _path_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def _max_ts_before(self, batch_id: int) -> int | None:
@@ -160,7 +163,7 @@ class FeedStreamJob:
     def _flat(self, table: str, hours: list[str]) -> DataFrame:
         """Rows of ``table`` in ``hours``, listing only those hour folders."""
         paths = [p for p in (os.path.join(self.path("flat"), f"table={table}", f"hour={h}") for h in hours)
-                 if self._exists(os.path.relpath(p, self.work))]
+                 if self._path_exists(p)]
         name = sinks.VALUE_NAMES[table]
         if not paths:
             return self.spark.createDataFrame([], f"ts timestamp, {name} string, id bigint")
