@@ -11,15 +11,23 @@ maximum.
 
 from __future__ import annotations
 
+import sys
+
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The functions below run in Python workers. Pickling this module by value
+# ships their code with each task, so executors need no installed copy of the
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PART = "_slice"
 _BEFORE = "_slice_before"
 

@@ -3,14 +3,22 @@ heavy hitters and a count-min sketch."""
 
 from __future__ import annotations
 
+import sys
+
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The functions below run in Python workers. Pickling this module by value
+# ships their code with each task, so executors need no installed copy of the
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def approx_distinct(df: DataFrame, group: list[str], col: str, name: str, rsd: float = 0.01,
                     exact_below: int = 2_000) -> DataFrame:
     """Estimate of distinct ``col`` values per group, as a double.

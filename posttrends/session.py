@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir()
     return root
 
 
