@@ -15,7 +15,8 @@ runs (shingles) reaches a threshold. The steps:
 4. Within buckets, classes are first compared with one hub each, which joins
    large groups without comparing all their pairs; then whatever is still
    apart from its bucket's largest component is compared with all others.
-   Every comparison intersects the full shingle sets.
+   Pairs that the counts of shingles found in one class only already rule out
+   are skipped; every other comparison intersects the full shingle sets.
 
 Null texts and texts without words have an empty set and are linked with
 nothing. Repeated rows have equal sets. Rows with a null id are kept; they
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttrends.llm.components import components
@@ -108,15 +109,31 @@ def _full_sets(n: int):
     return run
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, heads: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs of classes whose full sets are similar enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    used = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+def _member_sets(docs: DataFrame, heads: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """``(set, items, own)`` of the classes in shared buckets; ``own`` counts
+    the shingles that no other of these classes has."""
+    used = members.select("set").distinct()
     ids = heads.join(used, "set").select(F.col("id").alias("head")).distinct()
-    sets = (docs.join(ids, F.col("id").eqNullSafe(F.col("head")), "left_semi").select("text")
-            .mapInArrow(_full_sets(n), "set binary, items array<bigint>")
-            .join(used, "set", "left_semi").groupBy("set").agg(F.first("items").alias("items")))
-    sets = stored(sets, "sets")
+    sets = stored(docs.join(ids, F.col("id").eqNullSafe(F.col("head")), "left_semi").select("text")
+                  .mapInArrow(_full_sets(n), "set binary, items array<bigint>")
+                  .join(used, "set", "left_semi").groupBy("set").agg(F.first("items").alias("items")), "sets")
+    own = (sets.select("set", F.explode("items").alias("item")).groupBy("item")
+           .agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1")
+           .groupBy("set").agg(F.count("*").alias("own")))
+    return stored(sets.join(own, "set", "left").select("set", "items", F.coalesce("own", F.lit(0)).alias("own")), "sets")
+
+
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether two classes can be similar enough at all: their own shingles
+    belong to the union only, and the smaller rest bounds the intersection."""
+    rest_a, rest_b = F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own")
+    return (100 * F.least(rest_a, rest_b)
+            >= percent * (F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(rest_a, rest_b)))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes whose full sets are similar enough."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = F.size(F.array_intersect("x", "y"))
     return stored(
         pairs.join(sets.select(F.col("set").alias("a"), F.col("items").alias("x")), "a")
@@ -139,23 +156,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(spread.join(shared, "bucket"), "buckets")
 
+    sets = _member_sets(docs, heads, members, n)
+    members = stored(members.join(sets.select("set", "own"), "set"), "buckets")
+
     links, roots = None, members.select(F.col("set").alias("node"), F.col("set").alias("root")).distinct()
     for order in (F.col("copies"), F.xxhash64("set", "bucket")):
         here = members.join(roots, F.col("set") == F.col("node"))
-        hubs = here.groupBy("bucket").agg(F.max(F.struct(order.alias("by"), "set", "root")).alias("hub"))
-        pairs = (here.join(hubs, "bucket").where("root != hub.root")
-                 .select(F.col("set").alias("a"), F.col("hub.set").alias("b")))
-        links, roots = _joined(links, _linked(pairs, docs, heads, n, percent), members)
-    here = stored(members.join(roots, F.col("set") == F.col("node")).select("bucket", "set", "size", "root"), "members")
+        hubs = here.groupBy("bucket").agg(F.max(F.struct(order.alias("by"), "set", "root", "size", "own")).alias("hub"))
+        pairs = (here.alias("one").join(hubs, "bucket").where((F.col("root") != F.col("hub.root")) & _possible("one", "hub", percent))
+                 .select(F.col("one.set").alias("a"), F.col("hub.set").alias("b")))
+        links, roots = _joined(links, _linked(pairs, sets, percent), members)
+    here = stored(members.join(roots, F.col("set") == F.col("node")).select("bucket", "set", "size", "own", "root"), "members")
     main = (here.groupBy("bucket", "root").agg(F.count("*").alias("n"))
             .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main")))
-    apart = (here.join(main, "bucket").where("root != main")
-             .select("bucket", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a")))
-    pairs = (apart.join(here, "bucket")
-             .where((F.col("root") != F.col("root_a"))
-                    & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a")))
-             .select("a", F.col("set").alias("b")))
-    links, roots = _joined(links, _linked(pairs, docs, heads, n, percent), members)
+    apart = stored(here.join(main, "bucket").where("root != main").drop("main"), "apart")
+    pairs = (apart.alias("one").join(here.alias("two"), "bucket")
+             .where((F.col("one.root") != F.col("two.root")) & _possible("one", "two", percent))
+             .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")))
+    links, roots = _joined(links, _linked(pairs, sets, percent), members)
 
     grouped = heads.select("set", "id").join(roots, F.col("set") == F.col("node"))
     least = grouped.groupBy("root").agg(F.min("id").alias("least"))
