@@ -14,8 +14,9 @@ space; all other texts decode to themselves.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -126,7 +127,7 @@ def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np
     source, target, token, place = source[order], target[order], token[order], place[order]
     groups = np.searchsorted(place, np.arange(1, (sizes.max() if len(sizes) else 0) + 2))
     last = np.full(len(data) + len(words), NONE)
-    back, count = np.zeros(len(last), np.int64), np.zeros(len(last), np.int64)
+    back, total = np.zeros(len(last), np.int64), np.zeros(len(last), np.int64)
     last[ends - sizes + np.arange(len(words))] = START
     for low, high in zip(groups[:-1], groups[1:]):
         ending = target[low:high]
@@ -136,15 +137,15 @@ def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np
             good = (last[source[at]] != NONE) & pieces.fits(last[source[at]], token[at])
             hit = at[good]
             last[target[hit]], back[target[hit]] = token[hit], source[hit]
-            count[target[hit]] = count[source[hit]] + np.where(token[hit] == OTHER, target[hit] - source[hit], 1)
+            total[target[hit]] = total[source[hit]] + np.where(token[hit] == OTHER, target[hit] - source[hit], 1)
             at, stops = at[~good] + 1, stops[~good]
             at, stops = at[at < stops], stops[at < stops]
 
     node, owner = ends + np.arange(len(words)), np.arange(len(words))
-    first = np.concatenate([[0], np.cumsum(count[node])])
+    first = np.concatenate([[0], np.cumsum(total[node])])
     ids = np.zeros(first[-1], np.int32)
     while len(node):
-        put = first[owner] + count[node] - 1
+        put = first[owner] + total[node] - 1
         one = last[node] >= 0
         ids[put[one]] = last[node[one]]
         for i in range(4):
@@ -163,7 +164,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index: dict[str, int] = defaultdict(count().__next__)  # words are numbered as they appear
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray | None]:
@@ -181,7 +182,7 @@ class Encoder:
         if len(self.index) > REMEMBERED:
             self._forget()
         index, before = self.index, len(self.index)
-        used = [np.array([index.setdefault(word, len(index)) for word in words_of(text or "")], np.int64) for text in texts]
+        used = [np.fromiter(map(index.__getitem__, words_of(text or "")), np.int64) for text in texts]
         if len(index) > before:
             ids, first = encode_words(self.pieces, self.matcher, list(islice(index, before, None)))
             self.first = np.concatenate([self.first, self.first[-1] + first[1:]])
@@ -214,7 +215,7 @@ def decoded(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_c
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if ids.as_py() is None else pieces.value.decode(ids.as_py()) for ids in batch], pa.string())
+            yield pa.array([None if ids is None else pieces.value.decode(ids) for ids in batch.to_pylist()], pa.string())
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
 

@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from posttrends.llm.store import read, stored
 
@@ -58,7 +59,7 @@ class Fingerprinter:
         return total
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """Length and fingerprint of each text, as 24 bytes."""
     make = Fingerprinter()

@@ -105,4 +105,4 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
-        return b"".join([self.texts[i] for i in ids]).decode(errors="replace")[1:]
+        return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace")[1:]
