@@ -102,8 +102,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         # Tell such texts apart by a second, cryptographic digest.
         hit = wrong.select("print").distinct()
         told = docs.join(hit, "print", "left_semi").withColumn(
-            "print", F.concat("print", F.unhex(F.sha2("text", 256))))
-        rows = stored(rows.join(hit, "print", "left_anti").union(told.select("id", "print", "carried")), "prints")
+            "print", F.concat("print", F.unhex(F.sha2("text", 256)))).select(*rows.columns)
+        rows = stored(rows.join(hit, "print", "left_anti").unionByName(told), "prints")
         groups = rows.groupBy("print").agg(F.max("id").alias("head"), F.count("*").alias("copies"))
     return rows.join(groups, "print").select(
         "id", "print", F.col("head").alias("keep_id"), "copies",

@@ -1,9 +1,9 @@
 """Toxic documents by class-conditional Kneser-Ney models of byte n-grams.
 
 Two models, of toxic and of ordinary labelled documents, give every byte a
-probability after the four before it. Counts are discounted, and what the
+probability after the three before it. Counts are discounted, and what the
 discount frees goes to a distribution that both classes share: in how many
-contexts a byte follows the last three. Rare expressions thereby favour
+contexts a byte follows the last two. Rare expressions thereby favour
 neither class. A document's raw score is the largest difference of the two
 log-likelihoods, for each byte, over all passages of fixed length, so that a
 long text does not hide one abusive sentence; a logistic curve, fitted on labelled documents
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from posttrends.llm.grams import Counter, fold, grams
 from posttrends.llm.store import read, stored
 
-ORDER = 5
+ORDER = 4
 DISCOUNT = 1.0
 PASSAGE = 12  # bytes over which the likelihoods are compared
 SLOTS = 4_194_301

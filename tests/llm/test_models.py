@@ -38,7 +38,7 @@ def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(4)
     plain = ["".join(rng.choices("aeioulmnst", k=5)) for _ in range(200)]
     rows, labels = [], []
-    for i in range(1200):
+    for i in range(4000):
         toxic = i % 4 == 0
         words = rng.choices(plain, k=rng.choice([5, 40, 400])) + rng.choices(["zorgback", "vexkwip"], k=2 * toxic)
         rng.shuffle(words)
