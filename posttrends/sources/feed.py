@@ -16,7 +16,7 @@ from posttrends.functions.text import decode_entities
 
 POST_KINDS = ("post", "delete", "limit", "other", "malformed", "blank")
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
 
 # The characters the regex class \s matches: space, tab, line feed, vertical
 # tab, form feed, carriage return.
@@ -42,12 +42,14 @@ def created_at_ts(created_at: Column) -> Column:
 
 
 def is_object_text(value: Column) -> Column:
-    """The line, without surrounding white space, starts with '{' and ends with '}'.
+    """The line, without surrounding white space, is one value from '{' to '}'.
 
-    ``from_json`` accepts trailing text after a complete object; this rejects it.
+    ``from_json`` accepts trailing text, also a second object, after a complete
+    object; this rejects it.
     """
     trimmed = F.btrim(value, F.lit(WHITE_SPACE))
-    return F.coalesce(trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")) & single, F.lit(False))
 
 
 def _decoded(value: Column) -> Column:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from posttrends import schemas
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1,
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """Feed lines (``line_id, archive_file, received_at, value``) arriving as
-    files under ``path``; files are taken oldest first, ``max_files_per_trigger``
-    per micro-batch."""
+    files under ``path``, oldest first. A micro-batch takes all files that have
+    landed, or ``max_files_per_trigger`` at most."""
     reader = spark.readStream.schema(schemas.FEED_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

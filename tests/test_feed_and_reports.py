@@ -152,3 +152,13 @@ def test_ties_break_by_key(spark):
 
     got = [(r.k, r["rank"]) for r in top_k(counts, "k", 3).orderBy("rank").collect()]
     assert got == [("c", 1), (None, 2), ("a", 3)]
+
+
+def test_lines_with_two_objects_or_single_quotes_are_malformed(spark):
+    """The lines are made up: a valid post, alone and followed by a second object."""
+    post = ('{"id": 1234567890123456789, "created_at": "Mon Mar 02 00:00:00 +0000 2026", '
+            '"user": {"screen_name": "ana"}, "text": "hi"}')
+    lines = feed_frame(spark, [post, post + '{"b": 2}', '{"a": 1}{"b": 2}', "{'a': 1}", '{"a": 1}'])
+    kinds = {r.line_id: r.kind for r in raw.classify_lines(lines).collect()}
+    assert kinds == {0: "post", 1: "malformed", 2: "malformed", 3: "malformed", 4: "other"}
+    assert [r.line_id for r in raw.parse_posts(lines).collect()] == [0]
