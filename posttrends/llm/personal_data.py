@@ -71,7 +71,7 @@ def _digits(value: Column) -> Column:
 
 def by_form(text: Column) -> dict[str, Column]:
     """The matches of each kind that pass its check."""
-    part = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+    part = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
     checks = {
         "email": (EMAIL, lambda x: F.lit(True)),
         "ip": (IP, lambda x: F.regexp_like(x["value"], F.lit(rf"^{part}(?:\.{part}){{3}}$"))),

@@ -64,7 +64,7 @@ def test_later_copies_of_line_runs_go(spark):
     docs = make_docs(spark, [(1, "a\nb\nc\nx"), (2, "y\na\nb\n\nc\nz"), (3, "a\nq\nb"), (4, "r\nr\nr\nr\nr"), (5, None), (6, ""), (7, "b\nc")])
     found = {r.doc_id: (r.text, r.n_deleted) for r in without_repeated_lines(docs).collect()}
     assert found == {1: ("a\nb\nc\nx", 0), 2: ("y\n\nz", 3), 3: ("a\nq\nb", 0), 4: ("r\nr", 3), 5: (None, 0), 6: ("", 0), 7: ("", 2)}
-    assert {(r.id, r.line) for r in repeated_lines(docs, n=3).collect()} == {(2, 1), (2, 2), (2, 4), (4, 3), (4, 4)}
+    assert {(r.id, r.line) for r in repeated_lines(docs, n=3).collect()} == {(2, 1), (2, 2), (2, 4)}  # in the fourth text a second run of three has no room
 
 
 def test_lines_of_odd_and_empty_tables(odd, empty):
