@@ -75,7 +75,7 @@ def test_lines_of_odd_and_empty_tables(odd, empty):
 
 # All addresses and numbers below are made up for the test.
 PERSONAL = ["mail a.b+c@mail.example.com, a@b.c_d@e.fg or x@y", "10.0.0.1 and 1.2.3.4.5.6.7.8 but not 256.1.1.1",
-            "card 4111 1111-1111 1111 or 4111111111111112", "call +1 (555) 010-9999 or +49 30 123", "", None, "漢字🎉 a@b.cd"]
+            "card 4111 1111-1111 1111 or 4111111111111112", "call +1 (555) 010-9999 or +49 30 1234", "", None, "漢字🎉 a@b.cd"]
 
 
 def test_personal_data_by_form(spark):
@@ -84,7 +84,7 @@ def test_personal_data_by_form(spark):
     assert part(0) == [(0, "a.b+c@mail.example.com"), (0, "a@b.c"), (0, "_d@e.fg")]
     assert part(1) == [(1, "10.0.0.1"), (1, "1.2.3.4"), (1, "5.6.7.8")]
     assert part(2) == [(2, "4111 1111-1111 1111")]
-    assert part(3) == [(3, "+1 (555) 010-9999"), (3, "+49 30 123")]
+    assert part(3) == [(3, "+1 (555) 010-9999"), (3, "+49 30 1234")]
     assert part(4) == part(6)[1:] == [] and found[5] == []
     assert part(6) == [(0, "a@b.cd")]
 
