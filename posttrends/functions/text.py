@@ -77,10 +77,5 @@ def watch_term_of(token: Column, terms: list[str]) -> Column:
     ``contains`` is a literal, case-sensitive substring test, so '_' and '%'
     are ordinary characters.
     """
-    result = None
-    for term in terms:
-        cond = token.contains(F.lit(term))
-        result = F.when(cond, F.lit(term)) if result is None else result.when(cond, F.lit(term))
-    if result is None:
-        return F.lit(None).cast("string")
-    return result
+    listed = F.array(*[F.lit(term) for term in terms]).cast("array<string>")
+    return F.try_element_at(F.filter(listed, lambda term: token.contains(term)), F.lit(1))

@@ -17,21 +17,23 @@ from posttrends.operators.ordered import running_max_before
 ARRIVAL_ORDER = ["received_at", "line_id"]
 
 
-def with_watermark(posts: DataFrame, allowance_hours: float = 1.0) -> DataFrame:
-    """Posts (``line_id, id, ts, received_at``) with their ``watermark``."""
-    narrow = posts.select("line_id", "id", "ts", "received_at")
+def with_watermark(posts: DataFrame, allowance_hours: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Posts (``line_id, id, ts, received_at`` and the columns ``keep``) with
+    their ``watermark``."""
+    narrow = posts.select("line_id", "id", "ts", "received_at", *keep)
     seen = running_max_before(narrow, ARRIVAL_ORDER, "ts", "_max_before")
     allowance = int(allowance_hours * HOUR_MICROS)
     return seen.withColumn(
         "watermark", F.timestamp_micros(F.unix_micros("_max_before") - F.lit(allowance))).drop("_max_before")
 
 
-def late_posts(posts: DataFrame, allowance_hours: float = 1.0) -> DataFrame:
-    """``line_id, id, ts, received_at, watermark`` of every late post line."""
-    marked = with_watermark(posts, allowance_hours)
+def late_posts(posts: DataFrame, allowance_hours: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, id, ts, received_at, watermark`` of every late post line, and
+    the columns ``keep``."""
+    marked = with_watermark(posts, allowance_hours, keep)
     hour_end = F.unix_micros(hour_start(F.col("ts"))) + F.lit(HOUR_MICROS)
     return (marked.where(F.col("watermark").isNotNull() & (hour_end <= F.unix_micros("watermark")))
-            .select("line_id", "id", "ts", "received_at", "watermark"))
+            .select("line_id", "id", "ts", "received_at", "watermark", *keep))
 
 
 def hours_to_repair(posts: DataFrame, allowance_hours: float = 1.0) -> DataFrame:

@@ -1,87 +1,31 @@
-"""Running maximum over a global order, without a single-task window.
+"""Running maximum over the arrival order, without a single-task window.
 
 A window ordered over a whole table would move every row into one task. Here
-the table is range-partitioned on the order key instead: each partition holds
-one contiguous slice of the order. The maximum of every slice is computed in
-parallel; the slice maxima (one value per partition, a bound set by the
-caller) become "maximum of all earlier slices", passed to the tasks as a small
-array; finally each slice is scanned once in order to finish the running
-maximum.
+time is cut into short buckets: a window inside each bucket sees its own rows,
+and the maximum of all earlier buckets comes from one row per bucket.
 """
 
 from __future__ import annotations
 
-import sys
-
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The functions below run in Python workers. Pickling this module by value
-# ships their code with each task, so executors need no installed copy of the
-# package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PART = "_slice"
-_BEFORE = "_slice_before"
+BUCKET_MICROS = 60_000_000
 
 
-def running_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                       partitions: int | None = None, persisted: list | None = None) -> DataFrame:
+def running_max_before(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = the largest ``value`` among rows strictly earlier in
-    ``order`` (null for the first row, and nulls in ``value`` are ignored).
-    ``order`` must identify rows uniquely; ``value`` is a timestamp column.
+    ``order`` (null for the first row; nulls in ``value`` are ignored).
 
-    The range-partitioned rows are persisted, so the pass that finds the
-    slice maxima and the scanning pass read the very same slices; callers
-    should select only the columns they need first.
+    ``order`` must identify rows uniquely and begin with a timestamp column.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.withColumn("_v", F.unix_micros(F.col(value)))
-              .repartitionByRange(n, *order)
-              .withColumn(_PART, F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    if persisted is not None:
-        persisted.append(ranged)
-    # At most ``n`` rows, one per slice.
-    maxima = {r[_PART]: r["m"] for r in ranged.groupBy(_PART).agg(F.max("_v").alias("m")).collect()}
-    before, running = [], None
-    for part in range(n):
-        before.append(running)
-        m = maxima.get(part)
-        if m is not None and (running is None or m > running):
-            running = m
-    prefix = F.element_at(F.array(*[F.lit(b).cast("bigint") for b in before]), F.col(_PART) + F.lit(1))
-    joined = ranged.withColumn(_BEFORE, prefix).drop(_PART).sortWithinPartitions(*order)
-    kept = [f for f in joined.schema.fields if f.name not in ("_v", _BEFORE)]
-    scanned = joined.mapInPandas(_scan, T.StructType([*kept, T.StructField("_prior_micros", T.LongType())]))
-    return scanned.withColumn(out, F.timestamp_micros("_prior_micros")).drop("_prior_micros")
-
-
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    carried = np.nan
-    first = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if first:
-            start = pdf[_BEFORE].iloc[0]
-            carried = np.nan if pd.isna(start) else float(start)
-            first = False
-        vals = pdf["_v"].to_numpy(dtype="float64", na_value=np.nan)
-        upto = np.fmax.accumulate(vals)
-        prior = np.empty_like(upto)
-        prior[0] = np.nan
-        prior[1:] = upto[:-1]
-        prior = np.fmax(prior, carried)
-        carried = np.fmax(carried, upto[-1])
-        out = pdf.drop(columns=["_v", _BEFORE])
-        out["_prior_micros"] = pd.array(np.where(np.isnan(prior), None, prior), dtype="Int64")
-        yield out
+    micros = F.unix_micros(F.col(order[0]))
+    keyed = df.withColumn("_bucket", F.coalesce(micros - F.pmod(micros, F.lit(BUCKET_MICROS)), F.lit(-2**63)))
+    before = (Window.unboundedPreceding, -1)
+    buckets = keyed.groupBy("_bucket").agg(F.max(value).alias("_largest"))
+    earlier = buckets.select("_bucket", F.max("_largest").over(Window.orderBy("_bucket").rowsBetween(*before))
+                             .alias("_earlier"))
+    inside = F.max(value).over(Window.partitionBy("_bucket").orderBy(*order).rowsBetween(*before))
+    return (keyed.withColumn("_inside", inside).join(earlier, "_bucket")
+            .withColumn(out, F.greatest("_inside", "_earlier"))
+            .drop("_bucket", "_inside", "_earlier"))

@@ -10,6 +10,7 @@ token and hour instead of once per row, and the counts are summed afterwards.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,18 @@ def _as_report(df: DataFrame, report: str) -> DataFrame:
                      F.col(key).cast("string").alias("key"), F.col("n").cast("long").alias("n"), "rank")
 
 
+def _reports(tags: DataFrame, authors: DataFrame, tokens: DataFrame, watch_terms: DataFrame,
+             stop_words: DataFrame, k: dict[str, int | None] | None) -> DataFrame:
+    ks = {**DEFAULT_K, **(k or {})}
+    parts = [
+        _as_report(top_k(tags, "hashtag", ks["hashtags"]), "hashtags"),
+        _as_report(top_k(authors, "screen_name", ks["users"]), "users"),
+        _as_report(top_k(term_counts(tokens, watch_terms), "term", ks["terms"]), "terms"),
+        _as_report(top_k(keyword_counts(tokens, stop_words), "keyword", ks["keywords"]), "keywords"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def hourly_reports(hashtags: DataFrame, authors: DataFrame, tokens: DataFrame,
                    watch_terms: DataFrame, stop_words: DataFrame, closed: str = "left",
                    k: dict[str, int | None] | None = None) -> DataFrame:
@@ -82,18 +95,21 @@ def hourly_reports(hashtags: DataFrame, authors: DataFrame, tokens: DataFrame,
     ``key`` is null for unmatched tokens in 'terms' and '' for the stop-word
     bucket in 'keywords'.
     """
-    ks = {**DEFAULT_K, **(k or {})}
-    tok = token_counts(tokens, closed)
-    parts = [
-        _as_report(top_k(hourly_counts(hashtags, "hashtag", closed), "hashtag", ks["hashtags"]), "hashtags"),
-        _as_report(top_k(hourly_counts(authors, "screen_name", closed), "screen_name", ks["users"]), "users"),
-        _as_report(top_k(term_counts(tok, watch_terms), "term", ks["terms"]), "terms"),
-        _as_report(top_k(keyword_counts(tok, stop_words), "keyword", ks["keywords"]), "keywords"),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return _reports(hourly_counts(hashtags, "hashtag", closed), hourly_counts(authors, "screen_name", closed),
+                    token_counts(tokens, closed), watch_terms, stop_words, k)
+
+
+def counted(counts: DataFrame, table: str, name: str) -> DataFrame:
+    """``hour, <name>, n`` of one flat table from ``table, hour, value, n``."""
+    return counts.where(F.col("table") == table).select("hour", F.col("value").alias(name), "n")
+
+
+def reports_from_counts(counts: DataFrame, watch_terms: DataFrame, stop_words: DataFrame,
+                        k: dict[str, int | None] | None = None) -> DataFrame:
+    """The four reports from ``table, hour, value, n``, the number of rows of each
+    flat table by hour and value."""
+    return _reports(counted(counts, "hashtags", "hashtag"), counted(counts, "authors", "screen_name"),
+                    counted(counts, "tokens", "token"), watch_terms, stop_words, k)
 
 
 def hour_span(first_hour: str | datetime, last_hour: str | datetime) -> tuple[datetime, datetime]:

@@ -3,41 +3,19 @@ heavy hitters and a count-min sketch."""
 
 from __future__ import annotations
 
-import sys
-
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-# The functions below run in Python workers. Pickling this module by value
-# ships their code with each task, so executors need no installed copy of the
-# package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-def approx_distinct(df: DataFrame, group: list[str], col: str, name: str, rsd: float = 0.01,
-                    exact_below: int = 2_000) -> DataFrame:
+def approx_distinct(df: DataFrame, group: list[str], col: str, name: str, log_size: int = 14) -> DataFrame:
     """Estimate of distinct ``col`` values per group, as a double.
 
-    HyperLogLog++ (relative standard deviation ``rsd``) serves large groups.
-    For small cardinalities it runs as linear counting, where a single
-    register collision among a few dozen values is already a few percent, so
-    groups estimated below ``exact_below`` get an exact distinct count instead.
-    That second pass reads only those groups, and their repeated values
-    collapse in partial aggregation, so a group with many rows but few
-    distinct values stays cheap.
+    A theta sketch keeps up to 2^``log_size`` hashes per group. It is exact below
+    that number and has a standard error of 2^(-``log_size`` / 2) above it, 0.8 %
+    by default. Nulls do not count.
     """
-    est = df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*group)
-    exact = (df.join(small, group, "left_semi").where(F.col(col).isNotNull())
-             .select(*group, col).distinct()
-             .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, group, "left")
-    return joined.select(*group, F.coalesce("_exact", "_est").cast("double").alias(name))
+    sketch = F.theta_sketch_agg(col, log_size)
+    return df.groupBy(*group).agg(F.theta_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def approx_quantiles(counts: DataFrame, group: list[str], value: str, quantiles: dict[str, float],
@@ -49,55 +27,20 @@ def approx_quantiles(counts: DataFrame, group: list[str], value: str, quantiles:
     return agg.select(*group, *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(quantiles)])
 
 
-# -- heavy hitters -------------------------------------------------------------
-
-def _misra_gries(k: int, group: str, key: str):
-    """Per-partition Misra-Gries summaries with at most ``k`` counters per group."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby([group, key], dropna=False).size()
-            for g, part in counts.groupby(level=0, dropna=False):
-                part = part.droplevel(0)
-                current = summaries.get(g)
-                merged = part if current is None else current.add(part, fill_value=0)
-                if len(merged) > k:
-                    cut = merged.nlargest(k + 1).iloc[-1]
-                    merged = merged[merged > cut] - cut
-                summaries[g] = merged
-        for g, summary in summaries.items():
-            if len(summary):
-                yield pd.DataFrame({group: [g] * len(summary), key: summary.index.to_list(),
-                                    "c": summary.to_numpy().astype("int64")})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, group: str, key: str, share: float = 0.0375, k: int = 199) -> DataFrame:
+def heavy_hitters(df: DataFrame, group: str, key: str, share: float = 0.0375, k: int = 41,
+                  tracked: int = 1000) -> DataFrame:
     """Keys holding at least about ``share`` of their group's rows, with
-    estimated counts, using ``k`` counters per group and task.
+    estimated counts: ``<group>, <key>, n_est``.
 
-    Each task keeps a Misra-Gries summary per group; summaries are merged by
-    adding counters and subtracting the (k+1)-th largest. An estimate is at
-    most the true count and at least the true count minus total/(k+1). Output:
-    ``<group>, <key>, n_est``.
+    ``tracked`` counters per group bound the memory and the error of a count, a
+    few thousandths of the group's rows. ``k`` is the number of keys looked at
+    and must exceed 1 / ``share``.
     """
-    rows = df.select(group, key)
-    schema = T.StructType([rows.schema[group], rows.schema[key], T.StructField("c", T.LongType())])
-    partial = rows.mapInPandas(_misra_gries(k, group, key), schema)
-    summed = partial.groupBy(group, key).agg(F.sum("c").alias("c"))
-    order = Window.partitionBy(group).orderBy(F.col("c").desc(), F.col(key).asc_nulls_first())
-    ranked = summed.withColumn("_r", F.row_number().over(order))
-    cut = (ranked.where(F.col("_r") == k + 1).select(group, F.col("c").alias("_cut")))
-    totals = df.groupBy(group).agg(F.count(F.lit(1)).alias("_total"))
-    est = (ranked.where(F.col("_r") <= k).join(cut, group, "left")
-           .withColumn("n_est", (F.col("c") - F.coalesce("_cut", F.lit(0))).cast("double"))
-           .join(totals, group))
-    return (est.where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(share) * F.col("_total")))
-            .select(group, key, "n_est"))
+    top = df.groupBy(group).agg(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("_top"),
+                                F.count(F.lit(1)).alias("_total"))
+    items = top.select(group, "_total", F.inline("_top"))
+    return (items.where(F.col("count") >= F.lit(share) * F.col("_total"))
+            .select(group, F.col("item").alias(key), F.col("count").cast("double").alias("n_est")))
 
 
 # -- count-min sketch ----------------------------------------------------------

@@ -1,10 +1,8 @@
 """Watch-term labels and stop-word removal for tokens.
 
-Both lists are small lookup tables. When a list fits under a checked bound
-it is inlined into the plan as literals (an ordered CASE chain, or a hash set
-for stop words), which keeps the per-row work inside generated code. Beyond the
-bound the same result comes from joins over the distinct tokens, so no list of
-unbounded size is ever collected to the driver or broadcast.
+Both lists are kept by people and do not grow with the posts, so they are read
+whole and become literals of the plan. The work for each row then stays a plain
+expression, without a join or a shuffle, whatever the length of the list.
 """
 
 from __future__ import annotations
@@ -14,90 +12,32 @@ from pyspark.sql import functions as F
 
 from posttrends.functions.text import keyword_of, watch_term_of
 
-MAX_INLINE_TERMS = 500
-MAX_INLINE_STOP_WORDS = 50_000
 
-
-def _bounded(df: DataFrame, limit: int) -> list | None:
-    """Collect at most ``limit`` rows; None when the input holds more."""
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def ordered_terms(watch_terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> list[str] | None:
-    """Distinct watch terms in priority order (a repeated term keeps its lowest
-    priority), or None when there are more than ``limit``."""
+def ordered_terms(watch_terms: DataFrame) -> list[str]:
+    """Distinct watch terms in priority order; a repeated term keeps its lowest
+    priority."""
     ranked = (watch_terms.where(F.col("term").isNotNull())
               .groupBy("term").agg(F.min("priority").alias("priority"))
               .orderBy("priority", "term"))
-    rows = _bounded(ranked, limit)
-    return None if rows is None else [r["term"] for r in rows]
-
-
-def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
-    """Distinct lower-cased stop words, or None when there are more than ``limit``."""
-    words = (stop_words.where(F.col("word").isNotNull())
-             .select(F.lower("word").alias("w")).distinct())
-    rows = _bounded(words, limit)
-    return None if rows is None else sorted(r["w"] for r in rows)
+    return [r["term"] for r in ranked.collect()]
 
 
-def label_terms(df: DataFrame, watch_terms: DataFrame, token: str = "token",
-                out: str = "term", terms: list[str] | None = None) -> DataFrame:
-    """Add ``out``: the lowest-priority watch term contained in ``token``
-    (case-sensitive literal substring), null when none is or the token is null."""
-    if terms is None:
-        terms = ordered_terms(watch_terms)
-    if terms is not None:
-        return df.withColumn(out, watch_term_of(F.col(token), terms))
-    return _label_terms_by_join(df, watch_terms, token, out)
+def stop_word_list(stop_words: DataFrame) -> list[str]:
+    """Distinct lower-cased stop words."""
+    words = stop_words.where(F.col("word").isNotNull()).select(F.lower("word").alias("w")).distinct()
+    return sorted(r["w"] for r in words.collect())
 
 
-def _label_terms_by_join(df: DataFrame, watch_terms: DataFrame, token: str, out: str) -> DataFrame:
-    # Emit every substring of each distinct token whose length is a term
-    # length, equi-join with the terms and keep the best priority per token.
-    terms = (watch_terms.where(F.col("term").isNotNull() & (F.length("term") > 0))
-             .groupBy("term").agg(F.min("priority").alias("priority")))
-    lengths = _bounded(terms.select(F.length("term").alias("l")).distinct(), 10_000)
-    if lengths is None:
-        raise ValueError("watch terms longer than 10,000 characters are not supported")
-    tok = F.col("_tok")
-
-    def substrings(n: int):
-        starts = F.sequence(F.lit(1), F.length(tok) - F.lit(n - 1))
-        return (F.when(F.length(tok) >= F.lit(n), F.transform(starts, lambda i: F.substring(tok, i, F.lit(n))))
-                .otherwise(F.array().cast("array<string>")))
-
-    pieces = [substrings(int(r["l"])) for r in lengths]
-    distinct_tokens = df.select(F.col(token).alias("_tok")).where(tok.isNotNull()).distinct()
-    subs = distinct_tokens.select("_tok", F.explode(F.flatten(F.array(*pieces))).alias("term")).distinct()
-    best = (subs.join(terms, "term")
-            .groupBy("_tok").agg(F.min(F.struct("priority", "term")).alias("_best"))
-            .select("_tok", F.col("_best")["term"].alias(out)))
-    return df.join(best, df[token] == best["_tok"], "left").drop("_tok")
+def label_terms(df: DataFrame, watch_terms: DataFrame, token: str = "token", out: str = "term") -> DataFrame:
+    """Add ``out``: the first watch term by priority that ``token`` contains
+    (case-sensitive literal substring), null when there is none or the token is
+    null. Every token contains the empty term."""
+    return df.withColumn(out, watch_term_of(F.col(token), ordered_terms(watch_terms)))
 
 
 def remove_stop_words(df: DataFrame, stop_words: DataFrame, token: str = "token",
-                      out: str = "keyword", words: list[str] | None = None) -> DataFrame:
+                      out: str = "keyword") -> DataFrame:
     """Add ``out``: ``token`` split at white space, stop words (any case) and
     empty pieces removed, the rest joined by '|'. Stop words and null tokens
     give ''."""
-    if words is None:
-        words = stop_word_list(stop_words)
-    if words is not None:
-        return df.withColumn(out, keyword_of(F.col(token), words))
-    return _remove_stop_words_by_join(df, stop_words, token, out)
-
-
-def _remove_stop_words_by_join(df: DataFrame, stop_words: DataFrame, token: str, out: str) -> DataFrame:
-    stops = stop_words.where(F.col("word").isNotNull()).select(F.lower("word").alias("_w")).distinct()
-    distinct_tokens = df.select(F.col(token).alias("_tok")).where(F.col("_tok").isNotNull()).distinct()
-    pieces = (distinct_tokens
-              .select("_tok", F.posexplode(F.split("_tok", r"\s+")).alias("_pos", "_piece"))
-              .where(F.col("_piece") != ""))
-    kept = pieces.join(stops, F.lower("_piece") == F.col("_w"), "left_anti")
-    rebuilt = (kept.groupBy("_tok")
-               .agg(F.array_sort(F.collect_list(F.struct("_pos", "_piece"))).alias("_p"))
-               .select("_tok", F.array_join(F.col("_p")["_piece"], "|").alias("_kw")))
-    joined = df.join(rebuilt, df[token] == rebuilt["_tok"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_kw"), F.lit(""))).drop("_tok", "_kw")
+    return df.withColumn(out, keyword_of(F.col(token), stop_word_list(stop_words)))

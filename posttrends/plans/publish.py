@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from posttrends import schemas
 from posttrends.functions.time import hour_from_label, hour_label, hour_start
+from posttrends.operators import lateness
 from posttrends.operators import reports as rep
 from posttrends.operators.tablestats import validation_reason
-from posttrends.plans import feed as feed_plans
 from posttrends.plans.hourly import BACKFILL_FIRST_HOUR, BACKFILL_LAST_HOUR
 from posttrends.session import scratch_path
 from posttrends.sources import feed as raw
@@ -68,25 +68,58 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("line_id", "archive_file", "received_at", "value", "reason"))
 
 
+def stored_counts(spark: SparkSession, feed: DataFrame) -> DataFrame:
+    """``table, hour, value, n`` of a feed's authors, hashtags and tokens, written
+    once so that the reports read the counts and not the feed."""
+    path = scratch_path(spark, "value-counts")
+    sinks.value_counts(sinks.flat_rows(raw.classify_lines(feed))).write.partitionBy("table").parquet(path)
+    return spark.read.parquet(path).withColumn("hour", hour_from_label(F.col("hour")))
+
+
 def feed_hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed to the four hourly reports, written per report and hour."""
-    posts = raw.parse_posts(read_table(spark, data_dir, "feed_lines").select("line_id", "value"))
-    reports = feed_plans.feed_reports(posts, read_table(spark, data_dir, "watch_terms"),
+    reports = rep.reports_from_counts(stored_counts(spark, read_table(spark, data_dir, "feed_lines")),
+                                      read_table(spark, data_dir, "watch_terms"),
                                       read_table(spark, data_dir, "stop_words"))
     dest = scratch_path(spark, "feed-reports")
     sinks.write_reports(reports, dest)
     return sinks.read_reports(spark, dest)
 
 
+def repair_reports_to(feed: DataFrame, watch_terms: DataFrame, stop_words: DataFrame, dest: str) -> DataFrame:
+    """Rebuild the reports of every hour that got posts after it had closed, and
+    return those hours: ``hour, late_posts, first_late_line``."""
+    spark = feed.sparkSession
+    path = scratch_path(spark, "late-hours")
+    lateness.hours_to_repair(raw.parse_posts(feed)).write.parquet(path)
+    hours = spark.read.parquet(path)
+    counts = stored_counts(spark, feed).join(hours, "hour", "left_semi")
+    sinks.write_reports(rep.reports_from_counts(counts, watch_terms, stop_words), dest, hours)
+    return hours
+
+
+def late_post_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose streamed reports missed late posts, after rebuilding their reports."""
+    return repair_reports_to(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "watch_terms"),
+                             read_table(spark, data_dir, "stop_words"), scratch_path(spark, "repaired-reports"))
+
+
+def span_hours(spark: SparkSession, first_hour, last_hour) -> DataFrame:
+    """Every hour from ``first_hour`` to ``last_hour``, both included."""
+    first, last = rep.hour_span(first_hour, last_hour)
+    start, step = int(first.timestamp()), 3600
+    return spark.range(start, int(last.timestamp()) + 1, step).select(F.timestamp_seconds("id").alias("hour"))
+
+
 def backfill_reports_to(spark: SparkSession, data_dir: str, dest: str, first_hour, last_hour,
                         closed: str = "left") -> None:
     """Rebuild the four reports for an inclusive span of hours under ``dest``,
-    replacing exactly those hours."""
+    replacing exactly those hours, also where a report has no rows any more."""
     reports = rep.span_reports(
         read_table(spark, data_dir, "post_hashtags"), read_table(spark, data_dir, "post_authors"),
         read_table(spark, data_dir, "post_tokens"), read_table(spark, data_dir, "watch_terms"),
         read_table(spark, data_dir, "stop_words"), first_hour, last_hour, closed)
-    sinks.write_reports(reports, dest)
+    sinks.write_reports(reports, dest, span_hours(spark, first_hour, last_hour))
 
 
 def _backfill(spark: SparkSession, data_dir: str, closed: str) -> DataFrame:
@@ -124,20 +157,18 @@ def merge_shards(*shards: DataFrame) -> DataFrame:
     return result
 
 
-def compact_tables(spark: SparkSession, shards: dict[str, list[DataFrame]], dest: str) -> None:
+def compact_tables(spark: SparkSession, shards: dict[str, list[DataFrame]], dest: str) -> str:
     """Merge each table's shards and publish one dataset per table, partitioned
-    by hour label, with all tables appearing at once.
+    by hour label, with all tables appearing at once; returns their folder."""
+
+    def write(folder: str) -> None:
+        for name, parts in shards.items():
+            merged = merge_shards(*parts)
+            (merged.withColumn("hour", hour_label(hour_start(F.col("ts"))))
+             .hint("rebalance", "hour")
+             .write.partitionBy("hour").parquet(os.path.join(folder, name)))
 
-    Everything is written under a staging folder first; one rename then makes
-    the whole set visible.
-    """
-    staged = f"{dest}.staging"
-    for name, parts in shards.items():
-        merged = merge_shards(*parts)
-        (merged.withColumn("hour", hour_label(hour_start(F.col("ts"))))
-         .hint("rebalance", "hour")
-         .write.mode("overwrite").partitionBy("hour").parquet(os.path.join(staged, name)))
-    sinks.publish(spark, staged, dest)
+    return sinks.publish(spark, dest, write)
 
 
 def compact_flat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +176,10 @@ def compact_flat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = {name: [read_table(spark, data_dir, name)] for name in FLAT_SOURCES}
     dest = scratch_path(spark, "published")
     compact_tables(spark, shards, dest)
+    folder = sinks.published(spark, dest)
     parts = []
     for name in FLAT_SOURCES:
-        df = spark.read.parquet(os.path.join(dest, name))
+        df = spark.read.parquet(os.path.join(folder, name))
         parts.append(df.select(F.lit(name).alias("table"), hour_start(F.col("ts")).alias("hour")))
     return merge_shards(*parts).groupBy("table", "hour").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -7,9 +7,11 @@ hour starts, both included) so analysts can run any span without editing SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posttrends.functions.time import utc
+from posttrends.operators.terms import ordered_terms, stop_word_list
 from posttrends.plans.hourly import BACKFILL_FIRST_HOUR, BACKFILL_LAST_HOUR
 from posttrends.sources.tables import read_table
 
@@ -36,34 +38,25 @@ SELECT hour, screen_name, n, rank FROM (
 WHERE rank <= :k
 """
 
-# Watch-term token counts per hour; the lowest-priority contained term wins.
+_TOKEN_COUNTS = f"SELECT {_HOUR} AS hour, token, count(*) AS n FROM post_tokens WHERE {_SPAN} GROUP BY 1, 2"
+
+# Watch-term token counts per hour. ``:terms`` holds the watch terms in order of
+# priority; the first one that a token contains wins.
 TERM_OCCURRENCES_SQL = f"""
-WITH terms AS (
-  SELECT array_sort(collect_list(struct(priority, term))) AS ordered FROM watch_terms WHERE term IS NOT NULL
-), labelled AS (
-  SELECT {_HOUR} AS hour,
-         try_element_at(transform(filter(terms.ordered, t -> contains(token, t.term)), t -> t.term), 1) AS term
-  FROM post_tokens CROSS JOIN terms WHERE {_SPAN}
-)
 SELECT hour, term, n,
        CAST(row_number() OVER (PARTITION BY hour ORDER BY n DESC, term ASC NULLS FIRST) AS INT) AS rank
-FROM (SELECT hour, term, count(*) AS n FROM labelled GROUP BY 1, 2)
+FROM (SELECT hour, try_element_at(filter(:terms, t -> contains(token, t)), 1) AS term, sum(n) AS n
+      FROM ({_TOKEN_COUNTS}) GROUP BY 1, 2)
 """
 
-# Top keywords per hour after stop-word removal; stop words fall into ''.
+# Top keywords per hour after removal of the stop words in ``:stops``, which fall into ''.
 TOP_KEYWORDS_SQL = f"""
-WITH stops AS (SELECT collect_set(lower(word)) AS words FROM stop_words WHERE word IS NOT NULL),
-keywords AS (
-  SELECT {_HOUR} AS hour,
-         CASE WHEN token IS NULL THEN ''
-              ELSE array_join(filter(split(token, '\\\\s+'),
-                                     p -> p != '' AND NOT array_contains(stops.words, lower(p))), '|') END AS keyword
-  FROM post_tokens CROSS JOIN stops WHERE {_SPAN}
-)
 SELECT hour, keyword, n, rank FROM (
   SELECT hour, keyword, n,
          CAST(row_number() OVER (PARTITION BY hour ORDER BY n DESC, keyword ASC) AS INT) AS rank
-  FROM (SELECT hour, keyword, count(*) AS n FROM keywords GROUP BY 1, 2))
+  FROM (SELECT hour, coalesce(array_join(filter(split(token, '\\\\s+'),
+                 p -> p != '' AND NOT array_contains(:stops, lower(p))), '|'), '') AS keyword, sum(n) AS n
+        FROM ({_TOKEN_COUNTS}) GROUP BY 1, 2))
 WHERE rank <= :k
 """
 
@@ -82,12 +75,20 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     return list(VIEW_TABLES)
 
 
+def _texts(values: list[str]) -> Column:
+    return F.array(*[F.lit(value) for value in values])
+
+
 def run_report_sql(spark: SparkSession, report: str, first_hour, last_hour, k: int | None = None) -> DataFrame:
     """Run one report statement over the registered views for a span of hours."""
     sql, default_k = REPORT_SQL[report]
     args = {"first_hour": utc(first_hour), "last_hour": utc(last_hour)}
     if default_k is not None:
         args["k"] = k if k is not None else default_k
+    if report == "terms":
+        args["terms"] = _texts(ordered_terms(spark.table("watch_terms")))
+    if report == "keywords":
+        args["stops"] = _texts(["", *stop_word_list(spark.table("stop_words"))])
     return spark.sql(sql, args=args)
 
 

@@ -26,9 +26,20 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 CREATED_AT_FORM = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
 
 
+def text_lines(lines: DataFrame) -> DataFrame:
+    """Feed lines (``line_id, archive_file, received_at, value``) from text files
+    read as a batch or a stream.
+
+    ``archive_file`` is the path of the file, ``received_at`` the time it was last
+    written; text files number no lines, so ``line_id`` is null.
+    """
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("_metadata.file_path").alias("archive_file"),
+                        F.col("_metadata.file_modification_time").alias("received_at"), "value")
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Raw archive files as UTF-8 lines: one ``value`` row per line."""
-    return spark.read.text(path)
+    """The lines of the collector's UTF-8 text files below a folder."""
+    return text_lines(spark.read.option("recursiveFileLookup", "true").text(path))
 
 
 def created_at_ts(created_at: Column) -> Column:
@@ -60,7 +71,9 @@ def post_fields(feed: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded post fields and an ``is_post`` flag to every line."""
     j = F.col("_j")
     text = F.coalesce(j["extended_tweet"]["full_text"], j["full_text"], j["text"])
-    return (feed.withColumn("_j", _decoded(F.col(value)))
+    # Exploding an array of one keeps the decoded value in a column of its own;
+    # otherwise the optimizer would repeat the decoding in the filter.
+    return (feed.withColumn("_j", F.explode(F.array(_decoded(F.col(value)))))
             .withColumn("_object", is_object_text(F.col(value)))
             .withColumn("id", j["id"])
             .withColumn("ts", created_at_ts(j["created_at"]))

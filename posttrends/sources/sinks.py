@@ -7,13 +7,16 @@ hour is split by adaptive execution instead of landing in one task.
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.text import hashtags_of, tokens_of
 from posttrends.functions.time import hour_from_label, hour_label, hour_start
+from posttrends.operators.reports import REPORT_KEYS
 
 FLAT_TABLES = ("authors", "hashtags", "tokens", "statuses")
 QUARANTINE = "quarantine"
@@ -28,7 +31,7 @@ def _row(table: str, value: Column, pos: Column | None = None, when: Column | No
         F.lit(table).alias("table"), F.col("line_id").alias("line_id"),
         (pos if pos is not None else F.lit(None)).cast("int").alias("pos"),
         F.col("ts").alias("ts"), value.cast("string").alias("value"), F.col("id").alias("id"),
-        F.lit(None).cast("string").alias("archive_file"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.col("archive_file"), F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("string").alias("reason"))
     one = F.array(row).cast(f"array<{_ROW}>")
     empty = F.array().cast(f"array<{_ROW}>")
@@ -39,7 +42,7 @@ def _matches(table: str, matches: Column) -> Column:
     rows = F.transform(matches, lambda v, i: F.struct(
         F.lit(table).alias("table"), F.col("line_id").alias("line_id"), (i + 1).cast("int").alias("pos"),
         F.col("ts").alias("ts"), v.alias("value"), F.col("id").alias("id"),
-        F.lit(None).cast("string").alias("archive_file"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.col("archive_file"), F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("string").alias("reason")))
     return F.coalesce(rows.cast(f"array<{_ROW}>"), F.array().cast(f"array<{_ROW}>"))
 
@@ -72,6 +75,13 @@ def flat_rows(classified: DataFrame) -> DataFrame:
     return rows.withColumn("hour", hour_label(hour_start(when)))
 
 
+def value_counts(rows: DataFrame) -> DataFrame:
+    """``table, hour, value, n``: authors, hashtags and tokens of
+    :func:`flat_rows` counted by hour label and value."""
+    return (rows.where(F.col("table").isin("authors", "hashtags", "tokens"))
+            .groupBy("table", "hour", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
 def write_flat_tables(rows: DataFrame, dest: str, mode: str = "overwrite") -> None:
     """Write :func:`flat_rows` output as one dataset partitioned by table and hour."""
     (rows.hint("rebalance", "table", "hour")
@@ -101,13 +111,19 @@ def _writers(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def write_reports(reports: DataFrame, dest: str) -> None:
+def write_reports(reports: DataFrame, dest: str, hours: DataFrame | None = None) -> None:
     """Write ``report, hour, key, n, rank`` partitioned by report and hour label.
 
-    Dynamic partition overwrite replaces exactly the hours present in
-    ``reports``; other hours already under ``dest`` stay untouched, and an hour
-    without rows writes nothing.
+    Dynamic partition overwrite replaces the hours present in ``reports``; other
+    hours already under ``dest`` stay untouched. ``hours`` (a column ``hour``)
+    lists the hours that a rerun covers: each gets a row of rank 0 per report,
+    which readers skip, so that an hour left without rows loses its old ones.
     """
+    if hours is not None:
+        names = F.explode(F.array(*[F.lit(name) for name in REPORT_KEYS])).alias("report")
+        marks = hours.select(names, "hour", F.lit(None).cast("string").alias("key"),
+                             F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("rank"))
+        reports = reports.unionByName(marks)
     (reports.withColumn("hour", hour_label(F.col("hour")))
      .repartition(_writers(reports), "report", "hour").sortWithinPartitions("report", "hour", "rank")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -115,7 +131,7 @@ def write_reports(reports: DataFrame, dest: str) -> None:
 
 
 def read_reports(spark: SparkSession, dest: str) -> DataFrame:
-    df = spark.read.option("basePath", dest).parquet(dest)
+    df = spark.read.option("basePath", dest).parquet(dest).where(F.col("rank") > 0)
     return df.select("report", hour_from_label(F.col("hour").cast("string")).alias("hour"), "key", "n", "rank")
 
 
@@ -151,23 +167,33 @@ def read_exported_csv(spark: SparkSession, dest: str) -> DataFrame:
                       F.row_number().over(order).cast("int").alias("line_no"), "key", "n")
 
 
-def publish(spark: SparkSession, staged: str, dest: str) -> None:
-    """Make a fully written folder visible at ``dest`` in one rename.
+def _listed(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def published(spark: SparkSession, dest: str) -> str:
+    """The folder of the newest complete version below ``dest``."""
+    names = _listed(spark, os.path.join(dest, "complete"))
+    if not names:
+        raise FileNotFoundError(f"nothing has been published at {dest}")
+    return os.path.join(dest, "versions", names[-1])
+
+
+def publish(spark: SparkSession, dest: str, write: Callable[[str], None]) -> str:
+    """Publish a set of datasets so that readers see all of it or nothing.
 
-    Readers see either the previous dataset or the new one, never a partial
-    write. A previous dataset at ``dest`` is first moved aside under a new
-    name next to it; it is left there for the caller to retire.
+    ``write`` fills the folder of a new version. Readers find it through
+    :func:`published` once an empty marker file names it complete, which is a
+    single step in any store. Until then, or if ``write`` fails, they keep the
+    version before; that one is never moved or changed.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(dest)
-    fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{dest}.replaced-{uuid.uuid4().hex[:8]}")
-        if not fs.rename(target, aside):
-            raise IOError(f"could not move {dest} aside")
-    parent = target.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise IOError(f"could not publish {staged} to {dest}")
+    newest = (_listed(spark, os.path.join(dest, "complete")) or ["0"])[-1]
+    version = f"{int(newest.split('-')[0]) + 1:010d}-{uuid.uuid4().hex[:8]}"
+    folder = os.path.join(dest, "versions", version)
+    write(folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(dest, "complete", version))
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+    return folder

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from posttrends.functions.time import hour_from_label, hour_label, hour_start
 
-ARCHIVE_SCHEMA = "line_id bigint, value string, ingest_hour string"
+ARCHIVE_SCHEMA = "line_id bigint, archive_file string, received_at timestamp, value string, ingest_hour string"
+TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def start_archive(feed: DataFrame, dest: str, checkpoint: str, available_now: bool = True,
@@ -22,16 +23,18 @@ def start_archive(feed: DataFrame, dest: str, checkpoint: str, available_now: bo
     """Append every line, unparsed, as JSON lines under ``ingest_hour=<label>``.
 
     JSON lines keep each value byte for byte, including blank and malformed
-    lines, tabs and quotes.
+    lines, tabs and quotes. File name and arrival time are kept too, so the
+    archive can be processed again like the feed itself.
     """
-    out = feed.select("line_id", "value", hour_label(hour_start(F.col("received_at"))).alias("ingest_hour"))
-    writer = (out.writeStream.format("json").option("path", dest)
+    out = feed.select("line_id", "archive_file", "received_at", "value",
+                      hour_label(hour_start(F.col("received_at"))).alias("ingest_hour"))
+    writer = (out.writeStream.format("json").options(**TIME_FORMAT).option("path", dest)
               .option("checkpointLocation", checkpoint).partitionBy("ingest_hour").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def read_archive(spark: SparkSession, dest: str) -> DataFrame:
-    """Archived lines: ``ingest_hour, line_id, value``."""
-    df = spark.read.schema(ARCHIVE_SCHEMA).json(dest)
-    return df.select(hour_from_label(F.col("ingest_hour")).alias("ingest_hour"), "line_id", "value")
+    """Archived lines: ``ingest_hour`` and the four columns of the feed."""
+    df = spark.read.schema(ARCHIVE_SCHEMA).options(**TIME_FORMAT).json(dest)
+    return df.withColumn("ingest_hour", hour_from_label(F.col("ingest_hour")))

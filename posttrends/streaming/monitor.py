@@ -1,11 +1,11 @@
 """Live count of incoming lines per ingest hour and kind.
 
-A stateful streaming aggregation over one-hour event-time windows on arrival
-time. The watermark lets Spark drop the state of an hour once arrivals have
-moved an hour past it; lines reach the stream in arrival order, so none are
-behind the watermark. Update mode emits the changed counts of each
-micro-batch; they are written as version ``batch id`` (overwritten if the
-batch is replayed), and readers keep the newest count per hour and kind.
+A stateful streaming aggregation over the arrival hour. It has no watermark, so
+a collector that delivers hours late is still counted in full; the state is one
+number per hour and kind, a few dozen bytes for each hour of operation. Update
+mode emits the changed counts of each micro-batch; they are written as version
+``batch id`` (overwritten if the batch is replayed), and readers keep the newest
+count per hour and kind.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from posttrends.functions.time import hour_start
 from posttrends.sources import feed as raw
 
 SCHEMA = "ingest_hour timestamp, kind string, lines bigint, version bigint"
 
 
-def kind_counts_stream(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def kind_counts_stream(feed: DataFrame) -> DataFrame:
     """Running ``ingest_hour, kind, lines`` of a feed stream."""
-    kinds = raw.classify_lines(feed.select("line_id", "received_at", "value")).select("received_at", "kind")
-    counts = (kinds.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", "1 hour"), "kind")
-              .agg(F.count(F.lit(1)).alias("lines")))
-    return counts.select(F.col("window.start").alias("ingest_hour"), "kind", "lines")
+    kinds = raw.classify_lines(feed.select("line_id", "received_at", "value"))
+    return (kinds.groupBy(hour_start(F.col("received_at")).alias("ingest_hour"), "kind")
+            .agg(F.count(F.lit(1)).alias("lines")))
 
 
 def start_kind_counts(feed: DataFrame, dest: str, checkpoint: str, available_now: bool = True,

@@ -2,27 +2,30 @@
 
 Every micro-batch is decoded once and written under its own ``batch=<id>``
 folder with overwrite semantics, so a batch that is replayed after a failure
-replaces its own output instead of adding to it. Progress (the greatest post
-time seen so far) is stored per batch too, so a restarted query recovers its
-event-time watermark from storage.
+replaces its own output instead of adding to it.
 
-Reports are rebuilt per hour from the flat rows of all batches, reading only
-the partitions of the hours concerned:
+Reports come from stored counts, not from rows. For each hour that a batch
+touches, the job reads the hour's counts so far, adds those of the batch and
+writes the sum as the hour's new counts. What a batch reads thus depends on the
+hours it touches, not on the number of batches before it. The state after each
+batch (the newest counts of every hour and the greatest post time) is one small
+file, from which a restarted query goes on.
 
 * an hour is emitted once it closes, i.e. once a post later than its end plus
   the lateness allowance has arrived;
-* a late post (one for an hour that has already closed) marks its hour dirty,
-  and that hour is rebuilt in the same micro-batch, so late data is folded in
-  rather than dropped; the late post lines are also kept in a side table;
+* a late post (one for an hour that has already closed) makes its hour emitted
+  again in the same micro-batch, so late data is folded in rather than dropped;
+  the late post lines are also kept in a side table;
 * :meth:`FeedStreamJob.finish` emits the hours still open when input ends.
 
 Report emissions form a versioned log: each micro-batch writes the hours it
-rebuilt into one ``version=<n>`` folder, and readers keep the newest version
+emits into one ``version=<n>`` folder, and readers keep the newest version
 of each report and hour, so a rebuild never leaves a mix of old and new rows.
 
 Outputs under ``work_dir``: ``flat`` (authors, hashtags, tokens, statuses and
 quarantine rows, by table and hour), ``late``, ``kinds`` (lines per ingest
-hour and kind), ``hours`` (hours touched per batch), ``progress`` and ``reports``; post volume is computed from ``flat`` when read.
+hour and kind), ``counts``, ``state`` and ``reports``; post volume is computed
+from ``flat`` when read.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from posttrends.functions.time import HOUR_MICROS, hour_from_label, hour_label, hour_start
+from posttrends.functions.time import HOUR_MICROS, hour_from_label, hour_label, hour_start, utc
 from posttrends.operators import reports as rep
 from posttrends.operators.ordered import running_max_before
 from posttrends.sources import feed as raw
@@ -42,6 +45,9 @@ from posttrends.sources import sinks
 
 FLAT_SCHEMA = ("line_id bigint, pos int, ts timestamp, value string, id bigint, archive_file string, "
                "received_at timestamp, reason string, table string, hour string, batch bigint")
+COUNT_SCHEMA = "table string, value string, n bigint, hour string, batch bigint"
+STATE_SCHEMA = "hour string, counts bigint, max_ts bigint"
+TOP_TOKENS = 100
 REPORT_SCHEMA = "report string, hour string, key string, n bigint, rank int, version bigint"
 
 
@@ -55,50 +61,84 @@ class FeedStreamJob:
         self.watch_terms = watch_terms
         self.stop_words = stop_words
         self.lateness = int(lateness_hours * HOUR_MICROS)
+        # Counts that this object wrote (hour, batch), and those replaced since, by the batch that did it.
+        self._written: set[tuple[str, int]] = set()
+        self._replaced: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.work, name)
 
     # -- state ---------------------------------------------------------------
-    def _exists(self, name: str) -> bool:
-        return self._path_exists(self.path(name))
+    def _fs(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def _path_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def _max_ts_before(self, batch_id: int) -> int | None:
-        """Greatest post time (epoch micros) over batches before ``batch_id``."""
-        if not self._exists("progress"):
-            return None
-        row = (self.spark.read.schema("max_ts bigint, batch bigint").parquet(self.path("progress"))
-               .where(F.col("batch") < batch_id).agg(F.max("max_ts")).collect()[0][0])
-        return row
-
-    def _hours_with_data(self, batch_id: int | None = None) -> DataFrame:
-        hours = self.spark.read.schema("hour string, batch bigint").parquet(self.path("hours"))
-        if batch_id is not None:
-            hours = hours.where(F.col("batch") <= batch_id)
-        return hours.select("hour").distinct()
+        fs, p = self._fs(path)
+        return fs.exists(p)
+
+    def _state(self, batch_id: int) -> tuple[int | None, dict[str, int]]:
+        """After a batch: the greatest post time so far (epoch micros) and, for
+        every hour with posts, the batch that wrote its newest counts."""
+        path = os.path.join(self.path("state"), f"batch={batch_id}")
+        if not self._path_exists(path):
+            return None, {}
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(path).collect()
+        return max((r["max_ts"] for r in rows), default=None), {r["hour"]: r["counts"] for r in rows}
+
+    def _write_state(self, batch_id: int, max_ts: int | None, hours: dict[str, int]) -> None:
+        rows = [(hour, counts, max_ts) for hour, counts in sorted(hours.items())]
+        (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(os.path.join(self.path("state"), f"batch={batch_id}")))
+
+    def _closed(self, hour: str, max_ts: int | None) -> bool:
+        """The hour's end plus the allowance is at or before ``max_ts``."""
+        end = int(utc(f"{hour}:00:00").timestamp()) * 1_000_000 + HOUR_MICROS + self.lateness
+        return max_ts is not None and end <= max_ts
+
+    def _counts(self, hours: dict[str, int]) -> DataFrame:
+        """Counts ``table, hour, value, n`` of each hour as of the given batch."""
+        paths = [os.path.join(self.path("counts"), f"hour={h}", f"batch={b}") for h, b in hours.items()]
+        if not paths:
+            return self.spark.createDataFrame([], "table string, hour string, value string, n bigint")
+        df = self.spark.read.schema(COUNT_SCHEMA).option("basePath", self.path("counts")).parquet(*paths)
+        return df.select("table", "hour", "value", "n")
+
+    def _drop_replaced(self, batch_id: int) -> None:
+        """Delete counts that an earlier batch of this run replaced and that this
+        run wrote itself; a replay of the current batch does not need them."""
+        for path in [p for p, replaced_by in self._replaced.items() if replaced_by < batch_id]:
+            fs, p = self._fs(path)
+            fs.delete(p, True)
+            del self._replaced[path]
 
     # -- per batch -----------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._drop_replaced(batch_id)
+        before, hours = self._state(batch_id - 1)
         classified = raw.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_batch(classified, batch_id)
+            newest = self._write_batch(classified, batch_id, before, hours)
         finally:
             classified.unpersist()
-        self._emit(batch_id)
-
-    def _write_batch(self, classified: DataFrame, batch_id: int) -> None:
+        now = max([t for t in (before, *newest.values()) if t is not None], default=None)
+        after = hours | dict.fromkeys(newest, batch_id)
+        due = {h: b for h, b in after.items()
+               if self._closed(h, now) and (h in newest or not self._closed(h, before))}
+        self._emit(due, 2 * batch_id)
+        self._write_state(batch_id, now, after)
+
+    def _write_batch(self, classified: DataFrame, batch_id: int, before: int | None,
+                     hours: dict[str, int]) -> dict[str, int]:
+        """Write everything but the reports; returns the hours of the batch's posts
+        with their greatest post time."""
         sub = f"batch={batch_id}"
         # Flat rows land in table=/hour=/batch= folders. Dynamic partition
         # overwrite replaces only this batch's leaves, so a replayed batch
-        # rewrites its own rows and nothing else, and an hour's rows can be
-        # read by listing that hour's folder alone.
-        rows = sinks.flat_rows(classified).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (rows.hint("rebalance", "table", "hour").write.mode("overwrite")
+        # rewrites its own rows and nothing else.
+        rows = sinks.flat_rows(classified)
+        (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .hint("rebalance", "table", "hour").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("table", "hour", "batch").parquet(self.path("flat")))
 
@@ -107,84 +147,51 @@ class FeedStreamJob:
          .write.mode("overwrite").parquet(os.path.join(self.path("kinds"), sub)))
 
         posts = classified.where(F.col("kind") == "post").select("line_id", "id", "ts", "received_at")
-        before = self._max_ts_before(batch_id)
-        held: list = []
-        seen = running_max_before(posts, ["received_at", "line_id"], "ts", "_prior", persisted=held)
-        prior = F.unix_micros("_prior")
-        if before is not None:
-            prior = F.greatest(F.coalesce(prior, F.lit(before)), F.lit(before))
+        seen = running_max_before(posts, ["received_at", "line_id"], "ts", "_prior")
+        prior = F.greatest(F.unix_micros("_prior"), F.lit(before).cast("bigint"))
         marked = seen.withColumn("watermark", F.timestamp_micros(prior - F.lit(self.lateness)))
         hour_end = F.unix_micros(hour_start(F.col("ts"))) + F.lit(HOUR_MICROS)
         (marked.where(F.col("watermark").isNotNull() & (hour_end <= F.unix_micros("watermark")))
          .select("line_id", "id", "ts", "received_at", "watermark")
          .write.mode("overwrite").parquet(os.path.join(self.path("late"), sub)))
-        for frame in held:
-            frame.unpersist()
-
-        batch_max = posts.agg(F.max(F.unix_micros("ts"))).collect()[0][0]
-        known = [v for v in (before, batch_max) if v is not None]
-        overall = max(known) if known else None
-        self.spark.createDataFrame([(overall, batch_id)], "max_ts bigint, batch bigint") \
-            .write.mode("overwrite").parquet(os.path.join(self.path("progress"), sub))
-
-        (classified.where(F.col("kind") == "post").select(hour_label(hour_start(F.col("ts"))).alias("hour"))
-         .distinct().withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(os.path.join(self.path("hours"), sub)))
-
-    def _closed_before(self, max_ts: int | None) -> F.Column:
-        """Hour labels whose hour end plus allowance is at or before ``max_ts``."""
-        if max_ts is None:
-            return F.lit(False)
-        end = F.unix_micros(hour_from_label(F.col("hour"))) + F.lit(HOUR_MICROS + self.lateness)
-        return end <= F.lit(max_ts)
-
-    def _emit(self, batch_id: int) -> None:
-        before = self._max_ts_before(batch_id)
-        now = self._max_ts_before(batch_id + 1)
-        hours = self._hours_with_data(batch_id)
-        touched = (self.spark.read.schema("hour string, batch bigint").parquet(self.path("hours"))
-                   .where(F.col("batch") == batch_id).select("hour").withColumn("_touched", F.lit(True)))
-        flagged = hours.join(touched, "hour", "left")
-        due = flagged.where(self._closed_before(now) & (F.col("_touched").isNotNull() | ~self._closed_before(before)))
-        self._rebuild([r["hour"] for r in due.collect()], 2 * batch_id)
+
+        # One row per hour of the batch.
+        newest = {r["hour"]: r["t"] for r in posts.groupBy(hour_label(hour_start(F.col("ts"))).alias("hour"))
+                  .agg(F.max(F.unix_micros("ts")).alias("t")).collect()}
+        earlier = {h: b for h, b in hours.items() if h in newest}
+        (sinks.value_counts(rows).unionByName(self._counts(earlier))
+         .groupBy("table", "hour", "value").agg(F.sum("n").alias("n"))
+         .withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "hour")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch").parquet(self.path("counts")))
+        for hour, written in earlier.items():
+            if (hour, written) in self._written:
+                path = os.path.join(self.path("counts"), f"hour={hour}", f"batch={written}")
+                self._replaced[path] = batch_id
+        self._written |= {(hour, batch_id) for hour in newest}
+        return newest
 
     def finish(self) -> None:
         """Emit every hour not yet closed when the input has ended."""
-        if not self._exists("hours"):
+        if not self._path_exists(self.path("state")):
             return
-        last = self._max_ts_before(2**62)
-        last_batch = (self.spark.read.schema("max_ts bigint, batch bigint").parquet(self.path("progress"))
-                      .agg(F.max("batch")).collect()[0][0])
-        pending = self._hours_with_data().where(~self._closed_before(last))
+        fs, folder = self._fs(self.path("state"))
+        last = max(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder))
+        max_ts, hours = self._state(last)
         # Odd versions sit between the batch before and the batch after.
-        self._rebuild([r["hour"] for r in pending.collect()], 2 * last_batch + 1)
+        self._emit({h: b for h, b in hours.items() if not self._closed(h, max_ts)}, 2 * last + 1)
 
     # -- reports -------------------------------------------------------------
-    def _flat(self, table: str, hours: list[str]) -> DataFrame:
-        """Rows of ``table`` in ``hours``, listing only those hour folders."""
-        paths = [p for p in (os.path.join(self.path("flat"), f"table={table}", f"hour={h}") for h in hours)
-                 if self._path_exists(p)]
-        name = sinks.VALUE_NAMES[table]
-        if not paths:
-            return self.spark.createDataFrame([], f"ts timestamp, {name} string, id bigint")
-        df = self.spark.read.schema(FLAT_SCHEMA).option("basePath", self.path("flat")).parquet(*paths)
-        return df.select("ts", F.col("value").alias(name), "id")
-
-    def _rebuild(self, hours: list[str], version: int) -> None:
-        """Recompute the reports of ``hours`` (labels) as report ``version``.
-
-        Each emission is one folder holding every hour it rebuilt; readers keep
-        the newest version of each report and hour. Rewriting a version (a
-        replayed batch) replaces that folder.
-        """
+    def _emit(self, hours: dict[str, int], version: int) -> None:
+        """Write the reports of ``hours`` from their counts as one version.
+        A replayed batch replaces its version."""
         if not hours:
             return
-        reports = rep.hourly_reports(self._flat("hashtags", hours), self._flat("authors", hours),
-                                     self._flat("tokens", hours), self.watch_terms, self.stop_words)
-        # An emission holds at most k rows per report and hour (plus one row per
-        # watch term), so one file per version is small whatever the input size.
-        (reports.withColumn("hour", hour_label(F.col("hour")))
-         .repartition(1).sortWithinPartitions("report", "hour", "rank")
+        counts = self._counts(hours).withColumn("hour", hour_from_label(F.col("hour")))
+        tokens = rep.top_k(rep.counted(counts, "tokens", "key"), "key", TOP_TOKENS)
+        reports = (rep.reports_from_counts(counts, self.watch_terms, self.stop_words)
+                   .unionByName(tokens.withColumn("report", F.lit("tokens"))))
+        (reports.withColumn("hour", hour_label(F.col("hour"))).hint("rebalance")
          .write.mode("overwrite").parquet(os.path.join(self.path("reports"), f"version={version}")))
 
     # -- running -------------------------------------------------------------
@@ -197,12 +204,19 @@ class FeedStreamJob:
     # -- readers -------------------------------------------------------------
     def _read(self, name: str, schema: str) -> DataFrame:
         """A written output, or an empty frame before anything was written."""
-        if not self._exists(name):
+        if not self._path_exists(self.path(name)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def reports(self) -> DataFrame:
-        """The newest emitted version of every report and hour."""
+        """The newest emitted version of the four reports of every hour."""
+        return self._emitted().where(F.col("report") != "tokens")
+
+    def top_tokens(self) -> DataFrame:
+        """``hour, token, n, rank``: the most frequent raw tokens of every hour."""
+        return self._emitted().where(F.col("report") == "tokens").select("hour", F.col("key").alias("token"), "n", "rank")
+
+    def _emitted(self) -> DataFrame:
         df = self._read("reports", REPORT_SCHEMA)
         newest = df.groupBy("report", "hour").agg(F.max("version").alias("version"))
         latest = df.join(newest, ["report", "hour", "version"], "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from posttrends import schemas
+from posttrends.sources.feed import text_lines
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -19,8 +20,8 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw collector files as a stream of text lines (a ``value`` column)."""
+    """Raw collector files as a stream of feed lines."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path)
+    return text_lines(reader.text(path))

@@ -33,7 +33,7 @@ def posts(spark):
 
 @pytest.fixture()
 def lists(spark):
-    terms = spark.createDataFrame([(1, "trump"), (2, "headache"), (3, "flu"), (4, "zika"), (5, "headache")],
+    terms = spark.createDataFrame([(1, "rump"), (2, "headache"), (3, "flu"), (4, "zika"), (5, "headache")],
                                   "priority int, term string")
     stops = spark.createDataFrame([("the", "en"), ("of", "en"), ("de", "es"), ("La", "es"), ("por que", "es")],
                                   "word string, lang string")
@@ -93,21 +93,21 @@ EXPECTED = {
     "left": {
         "hashtags": [("#flu", 2), ("#music", 1)],
         "users": [("Ana", 2), ("Bo", 1), ("ana", 1)],
-        "terms": [(None, 7), ("flu", 3), ("trump", 1), ("zika", 1)],
+        "terms": [(None, 7), ("flu", 3), ("rump", 1), ("zika", 1)],
         "keywords": [("", 4), ("#flu", 2), ("#music", 1), ("flutrump", 1), ("influence", 1), ("rt", 1),
                      ("season", 1), ("zika", 1)],
     },
     "right": {
         "hashtags": [("#music", 2)],
         "users": [("Bo", 2), ("Ana", 1), ("ana", 1)],
-        "terms": [(None, 7), ("flu", 1), ("headache", 1), ("trump", 1), ("zika", 1)],
+        "terms": [(None, 7), ("flu", 1), ("headache", 1), ("rump", 1), ("zika", 1)],
         "keywords": [("", 4), ("#music", 2), ("flutrump", 1), ("headache", 1), ("influence", 1), ("rt", 1),
                      ("zika", 1)],
     },
     "both": {
         "hashtags": [("#flu", 2), ("#music", 2)],
         "users": [("Ana", 2), ("Bo", 2), ("ana", 1)],
-        "terms": [(None, 8), ("flu", 3), ("headache", 1), ("trump", 1), ("zika", 1)],
+        "terms": [(None, 8), ("flu", 3), ("headache", 1), ("rump", 1), ("zika", 1)],
         "keywords": [("", 4), ("#flu", 2), ("#music", 2), ("flutrump", 1), ("headache", 1), ("influence", 1),
                      ("rt", 1), ("season", 1), ("zika", 1)],
     },
@@ -123,17 +123,20 @@ def test_four_reports(posts, lists, closed):
         assert _report(out.where(F.col("report") == report), "key") == expected, (closed, report)
 
 
-def test_join_paths_equal_inline_paths(posts, lists):
-    from posttrends.operators import terms as t
-
-    terms, stops = lists
-    tokens = flatten.tokens(posts).select("token")
-    inline = sorted(map(tuple, t.label_terms(tokens, terms).collect()), key=str)
-    joined = sorted(map(tuple, t._label_terms_by_join(tokens, terms, "token", "term").collect()), key=str)
-    assert inline == joined
-    inline_kw = sorted(map(tuple, t.remove_stop_words(tokens, stops).collect()), key=str)
-    joined_kw = sorted(map(tuple, t._remove_stop_words_by_join(tokens, stops, "token", "keyword").collect()), key=str)
-    assert inline_kw == joined_kw
+def test_long_lists_give_the_same_labels(spark):
+    """The labels of a list don't change when terms that match nothing follow."""
+    from posttrends.operators.terms import label_terms, remove_stop_words
+
+    tokens = spark.createDataFrame([("zikavirus",), ("flu",), ("abc",), (None,), ("The",)], "token string")
+    for short in ([(1, "virus"), (2, "flu"), (3, "zika")], [(1, "virus"), (2, "flu"), (3, "")]):
+        long = short + [(10 + i, f"never{i}") for i in range(600)]
+        labels = [[r.term for r in label_terms(tokens, spark.createDataFrame(rows, "priority int, term string")).collect()]
+                  for rows in (short, long)]
+        assert labels[0] == labels[1]
+        other = "" if short[2][1] == "" else None
+        assert labels[0] == ["virus", "flu", other, None, other]
+    stops = spark.createDataFrame([("the", "en")] + [(f"never{i}", "en") for i in range(600)], "word string, lang string")
+    assert [r.keyword for r in remove_stop_words(tokens, stops).collect()] == ["zikavirus", "flu", "abc", "", ""]
 
 
 def test_keyword_rules(spark, lists):

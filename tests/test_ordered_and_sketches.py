@@ -20,7 +20,7 @@ def test_running_max_before_matches_brute_force(spark):
         value = None if rng.random() < 0.02 else base + dt.timedelta(seconds=rng.randint(0, 100000))
         rows.append((i, arrival, value))
     df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, ts timestamp")
-    got = {r.line_id: r.prior for r in running_max_before(df, ["received_at", "line_id"], "ts", "prior", 7).collect()}
+    got = {r.line_id: r.prior for r in running_max_before(df, ["received_at", "line_id"], "ts", "prior").collect()}
     best = None
     for line_id, _, value in sorted(rows, key=lambda r: (r[1], r[0])):
         assert got[line_id] == best, line_id
@@ -32,10 +32,10 @@ def test_heavy_hitters_bounds(spark):
     rng = random.Random(3)
     rows = [("h", "hot")] * 400 + [("h", "warm")] * 60 + [("h", f"k{rng.randint(0, 3000)}") for _ in range(2000)]
     df = spark.createDataFrame(rows, "hour string, tag string").repartition(5)
-    got = {r.tag: r.n_est for r in sketches.heavy_hitters(df, "hour", "tag", k=19).collect()}
+    got = {r.tag: r.n_est for r in sketches.heavy_hitters(df, "hour", "tag").collect()}
     total = len(rows)
-    assert "hot" in got and abs(got["hot"] - 400) <= total / 20
-    assert all(t in ("hot", "warm") for t in got)
+    assert "hot" in got and abs(got["hot"] - 400) <= 0.01 * total
+    assert set(got) == {"hot"}
 
 
 def test_count_min_never_under_and_within_bound(spark, sf001):
@@ -70,3 +70,12 @@ def test_distinct_estimates_close(spark, sf001):
              .agg(F.count_distinct("screen_name").alias("n")).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_distinct_estimate_of_large_and_repeated_groups(spark):
+    """30,000 distinct values, each three times, beside a group of three values and a null."""
+    large = spark.range(90_000).selectExpr("'large' AS g", "CAST(id % 30000 AS STRING) AS v")
+    small = spark.createDataFrame([("small", v) for v in ["a", "b", "c", "a", None]], "g string, v string")
+    got = {r.g: r.n for r in sketches.approx_distinct(large.union(small), ["g"], "v", "n").collect()}
+    assert got["small"] == 3
+    assert got["large"] != 30_000 and abs(got["large"] - 30_000) <= 0.05 * 30_000

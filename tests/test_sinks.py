@@ -4,7 +4,7 @@ atomic publish, and the one-pass flat-table writer."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from posttrends.plans import publish
 from posttrends.sources import feed as raw
@@ -56,20 +56,59 @@ def test_flat_tables_keep_status_text(spark, scratch):
     assert summary == {("authors", 1), ("statuses", 1), ("hashtags", 1), ("tokens", 6)}
 
 
-def test_publish_is_one_rename(spark, scratch):
-    staged, dest = os.path.join(scratch, "staged"), os.path.join(scratch, "live")
-    spark.range(3).write.parquet(os.path.join(staged, "t"))
-    sinks.publish(spark, staged, dest)
-    assert spark.read.parquet(os.path.join(dest, "t")).count() == 3
-    assert not os.path.exists(staged)
+def test_readers_see_one_complete_version(spark, scratch):
+    dest = os.path.join(scratch, "live")
+
+    def seen():
+        return spark.read.parquet(os.path.join(sinks.published(spark, dest), "t")).count()
+
+    def version(rows, fail=False):
+        def write(folder):
+            spark.range(rows).write.parquet(os.path.join(folder, "t"))
+            if rows > 3:
+                assert seen() == 3  # written, but not published yet
+            if fail:
+                raise OSError("made up for the test")
+        return write
+
+    with pytest.raises(FileNotFoundError):
+        sinks.published(spark, dest)
+    sinks.publish(spark, dest, version(3))
+    with pytest.raises(OSError):
+        sinks.publish(spark, dest, version(4, fail=True))
+    assert seen() == 3
+    sinks.publish(spark, dest, version(5))
+    assert seen() == 5
+
+
+def test_rerun_removes_rows_of_hours_left_empty(spark, scratch):
+    dest = os.path.join(scratch, "reports")
+    later = H + dt.timedelta(hours=1)
+    sinks.write_reports(_reports(spark, [("users", H, "a", 1, 1), ("terms", H, "t", 1, 1), ("users", later, "b", 1, 1)]), dest)
+    hours = spark.createDataFrame([(H,)], "hour timestamp")
+    sinks.write_reports(_reports(spark, [("users", H, "c", 5, 1)]), dest, hours)
+    got = sorted((r.report, r.hour, r.key) for r in sinks.read_reports(spark, dest).collect())
+    assert got == [("users", H, "c"), ("users", later, "b")]
 
 
 def test_compact_keeps_duplicates(spark, scratch):
     rows = [(H, "a", 1), (H, "a", 1), (None, "b", None)]
     df = spark.createDataFrame(rows, "ts timestamp, screen_name string, id bigint")
-    dest = os.path.join(scratch, "pub")
-    publish.compact_tables(spark, {"post_authors": [df, df]}, dest)
-    assert spark.read.parquet(os.path.join(dest, "post_authors")).count() == 6
+    folder = publish.compact_tables(spark, {"post_authors": [df, df]}, os.path.join(scratch, "pub"))
+    assert spark.read.parquet(os.path.join(folder, "post_authors")).count() == 6
+
+
+def test_text_files_to_flat_tables(spark, scratch):
+    """Two made-up collector files, one with a cut-off line."""
+    post = '{"id":1,"created_at":"Mon Mar 02 05:10:00 +0000 2026","user":{"screen_name":"a"},"text":"hi #Tag"}'
+    for name, text in (("one", post + "\n{cut\n"), ("two", post + "\n")):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    dest = scratch + "-flat"
+    publish.flatten_feed_to(raw.read_raw(spark, scratch), dest)
+    assert [r.screen_name for r in sinks.read_flat_output(spark, dest, "authors").collect()] == ["a", "a"]
+    bad = sinks.read_flat_output(spark, dest, "quarantine").collect()
+    assert [(r.value, os.path.basename(r.archive_file)) for r in bad] == [("{cut", "one")]
 
 
 def test_legacy_lines(spark):
@@ -86,5 +125,3 @@ def test_quoted_csv_flat_round_trip(spark, scratch):
     dest = os.path.join(scratch, "csv")
     df.write.option("escape", '"').option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(dest)
     assert [tuple(r) for r in read_flat(spark, dest, "post_statuses", "csv").collect()] == [tuple(df.collect()[0])]
-
-

@@ -108,6 +108,8 @@ def test_archive_stream_exactly_once(spark, scratch):
         archive.start_archive(read_feed_stream(spark, landing, 1), dest, checkpoint).awaitTermination()
     got = sorted((r.line_id, r.value) for r in archive.read_archive(spark, dest).collect())
     assert got == sorted((r.line_id, r.value) for r in _all_lines(spark).collect())
+    again = archive.read_archive(spark, dest).drop("ingest_hour")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, _all_lines(spark).collect()))
 
 
 def test_kind_counts_stream(spark, scratch):
@@ -122,3 +124,14 @@ def test_kind_counts_stream(spark, scratch):
     got = sorted((r.ingest_hour.hour, r.kind, r.lines) for r in monitor.read_kind_counts(spark, dest).collect())
     assert got == [(8, "post", 2), (9, "malformed", 1), (9, "post", 1), (10, "delete", 1), (10, "post", 2),
                    (12, "blank", 1), (12, "post", 1)]
+
+
+def test_kind_counts_include_collectors_that_deliver_late(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    dest, checkpoint = os.path.join(scratch, "kinds"), os.path.join(scratch, "ck")
+    for i, hours in enumerate([(8, 20), (9, 10)]):
+        _deliver(landing, i, [("   ", _at(h, 0)) for h in hours], 2 * i)
+        monitor.start_kind_counts(read_feed_stream(spark, landing, 1), dest, checkpoint).awaitTermination()
+    got = sorted((r.ingest_hour.hour, r.lines) for r in monitor.read_kind_counts(spark, dest).collect())
+    assert got == [(8, 1), (9, 1), (10, 1), (20, 1)]
