@@ -15,8 +15,10 @@ runs (shingles) reaches a threshold. The steps:
 4. Within buckets, classes are first compared with one hub each, which joins
    large groups without comparing all their pairs; then whatever is still
    apart from its bucket's largest component is compared with all others.
-   Pairs that the counts of shingles found in one class only already rule out
-   are skipped; every other comparison intersects the full shingle sets.
+   Pairs are skipped that two lower bounds on the number of shingles in one set
+   only already rule out: the shingles found in no other class, and the cells in
+   which the odd sketches of the two sets differ. Every other comparison
+   intersects the full shingle sets.
 
 Null texts and texts without words have an empty set and are linked with
 nothing. Repeated rows have equal sets. Rows with a null id are kept; they
@@ -38,6 +40,7 @@ from posttrends.llm.words import NOT_SPACE, WordHasher, mix, runs
 
 BANDS, ROWS = 40, 6
 STEP = 256  # documents that are sketched together
+LONGS = 8   # 64-bit numbers in an odd sketch
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -74,6 +77,17 @@ def fingerprints(sets: list[np.ndarray]) -> list[bytes]:
     return [row.tobytes() for row in np.stack(halves, axis=1)]
 
 
+def odd_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit for each of ``64 * LONGS`` hashed cells: whether an odd number of
+    the set's items fall into it. Two sets differ in at least as many items as
+    their sketches differ in bits."""
+    cells = 64 * LONGS
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    cell = (mix(np.concatenate(sets) ^ np.uint64(0xA4093822299F31D0)) % np.uint64(cells)).astype(np.int64)
+    odd = np.bincount(owner * cells + cell, minlength=len(sets) * cells) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(len(sets), cells), axis=1).view(np.int64)
+
+
 def _sketched(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_SPACE)
@@ -103,32 +117,40 @@ def _full_sets(n: int):
             for at in range(0, batch.num_rows, STEP):
                 sets = [shingles(hasher, text, n) for text in batch.slice(at, STEP)["text"].to_pylist()]
                 if sets := [s for s in sets if len(s)]:
+                    odd = pa.StructArray.from_arrays(
+                        [pa.array(column) for column in odd_sketches(sets).T.copy()], [f"o{i}" for i in range(LONGS)])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(fingerprints(sets), pa.binary()),
-                         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set", "items"])
+                         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), odd], ["set", "items", "odd"])
     return run
 
 
 def _member_sets(docs: DataFrame, heads: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """``(set, items, own)`` of the classes in shared buckets; ``own`` counts
-    the shingles that no other of these classes has."""
+    """``(set, items, odd, own)`` of the classes in shared buckets: their odd
+    sketches and the number of shingles that no other of these classes has."""
+    odd = ", ".join(f"o{i}: bigint" for i in range(LONGS))
     used = members.select("set").distinct()
     ids = heads.join(used, "set").select(F.col("id").alias("head")).distinct()
     sets = stored(docs.join(ids, F.col("id").eqNullSafe(F.col("head")), "left_semi").select("text")
-                  .mapInArrow(_full_sets(n), "set binary, items array<bigint>")
-                  .join(used, "set", "left_semi").groupBy("set").agg(F.first("items").alias("items")), "sets")
+                  .mapInArrow(_full_sets(n), f"set binary, items array<bigint>, odd struct<{odd}>")
+                  .join(used, "set", "left_semi").groupBy("set")
+                  .agg(F.first("items").alias("items"), F.first("odd").alias("odd")), "sets")
     own = (sets.select("set", F.explode("items").alias("item")).groupBy("item")
            .agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1")
            .groupBy("set").agg(F.count("*").alias("own")))
-    return stored(sets.join(own, "set", "left").select("set", "items", F.coalesce("own", F.lit(0)).alias("own")), "sets")
+    return stored(sets.join(own, "set", "left")
+                  .select("set", "items", "odd", F.coalesce("own", F.lit(0)).alias("own")), "sets")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
     """Whether two classes can be similar enough at all: their own shingles
-    belong to the union only, and the smaller rest bounds the intersection."""
+    belong to the union only, and the smaller rest bounds the intersection. The
+    bits in which the odd sketches differ bound the shingles outside of it."""
     rest_a, rest_b = F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own")
-    return (100 * F.least(rest_a, rest_b)
-            >= percent * (F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(rest_a, rest_b)))
+    apart = sum(F.bit_count(F.col(f"{a}.odd.o{i}").bitwiseXOR(F.col(f"{b}.odd.o{i}"))) for i in range(LONGS))
+    return ((100 * F.least(rest_a, rest_b)
+             >= percent * (F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(rest_a, rest_b)))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,16 +179,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = stored(spread.join(shared, "bucket"), "buckets")
 
     sets = _member_sets(docs, heads, members, n)
-    members = stored(members.join(sets.select("set", "own"), "set"), "buckets")
+    members = stored(members.join(sets.select("set", "own", "odd"), "set"), "buckets")
 
     links, roots = None, members.select(F.col("set").alias("node"), F.col("set").alias("root")).distinct()
     for order in (F.col("copies"), F.xxhash64("set", "bucket")):
         here = members.join(roots, F.col("set") == F.col("node"))
-        hubs = here.groupBy("bucket").agg(F.max(F.struct(order.alias("by"), "set", "root", "size", "own")).alias("hub"))
+        hubs = here.groupBy("bucket").agg(F.max(F.struct(order.alias("by"), "set", "root", "size", "own", "odd")).alias("hub"))
         pairs = (here.alias("one").join(hubs, "bucket").where((F.col("root") != F.col("hub.root")) & _possible("one", "hub", percent))
                  .select(F.col("one.set").alias("a"), F.col("hub.set").alias("b")))
         links, roots = _joined(links, _linked(pairs, sets, percent), members)
-    here = stored(members.join(roots, F.col("set") == F.col("node")).select("bucket", "set", "size", "own", "root"), "members")
+    here = stored(members.join(roots, F.col("set") == F.col("node")).select("bucket", "set", "size", "own", "odd", "root"), "members")
     main = (here.groupBy("bucket", "root").agg(F.count("*").alias("n"))
             .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main")))
     apart = stored(here.join(main, "bucket").where("root != main").drop("main"), "apart")
