@@ -33,6 +33,11 @@ WORD_PATTERN = r"(?!'.*')" + BOUNDARY + r"[a-zA-Z0-9_']+" + BOUNDARY
 # At each position the first alternative that matches wins.
 TOKEN_PATTERN = URL_PATTERN + "|" + HASHTAG_PATTERN + "|" + WORD_PATTERN
 
+# '@' plus the whole run of ASCII letters, digits and '_' after it, neither next
+# to a word character. The other tokens are matched too, so that an '@' inside a
+# URL is passed over; only a mention fills the group.
+MENTION_PATTERN = (TOKEN_PATTERN + "|" + NOT_AFTER_WORD + r"@(?=([a-z0-9_]++)(?![\p{L}\p{Nd}_]))")
+
 
 def decode_entities(text: Column) -> Column:
     """Replace the HTML entities the source leaves in post text; '&amp;' last."""
@@ -51,6 +56,11 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def mentions_of(text: Column) -> Column:
+    """Array of the account names mentioned in ``text`` as '@name', lower-cased."""
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(MENTION_PATTERN), 1), lambda name: name != "")
+
+
 def keyword_of(token: Column, stop_words: list[str]) -> Column:
     """The token with stop words removed, pieces joined by '|'.
 

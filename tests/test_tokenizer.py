@@ -150,3 +150,15 @@ def test_real_post_texts_match_brute_force(spark, sf001):
     for r in rows:
         assert r.k == brute_tokens(r.text), r.text
         assert r.h == brute_hashtags(r.text), r.text
+
+
+def test_mentions(spark):
+    """Made-up texts: word characters beside a name, a URL with '@', and a word before a URL."""
+    from pyspark.sql import functions as F
+
+    from posttrends.functions.text import mentions_of
+
+    cases = {"RT @Ana: hi @bo_1 @bo_1": ["ana", "bo_1", "bo_1"], "@ANA's": ["ana"], "x@ana": [], "@ni\u00f1o": [],
+             "http://ex.co/@ana @cy": ["cy"], "@ @@dee": ["dee"], None: None}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert [r.m for r in df.select(mentions_of(F.col("t")).alias("m")).collect()] == list(cases.values())
