@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from posttrends.plans import publish
 from posttrends.plans.feed import feed_reports
 from posttrends.sources import feed as raw
+from posttrends.sources import sinks
 from posttrends.streaming import archive, monitor
 from posttrends.streaming.pipeline import FeedStreamJob
 from posttrends.streaming.sources import read_feed_stream
@@ -92,6 +94,11 @@ def test_feed_job_restart_and_late_repair(spark, scratch):
     kinds = {(r.kind, r.lines) for r in job.kind_counts().groupBy("kind").agg(F.sum("lines").alias("lines")).collect()}
     assert kinds == {("post", 6), ("malformed", 1), ("delete", 1), ("blank", 1)}
 
+    volume = sorted((r.hour.hour, r.posts, r.authors, r.ids) for r in job.volume().collect())
+    assert volume == [(8, 3, 2, 3), (9, 1, 1, 1), (10, 1, 1, 1), (12, 1, 1, 1)]
+    assert [(r.token, r.n) for r in job.top_tokens().where(F.hour("hour") == 8).orderBy("rank").collect()] == [
+        ("#a", 2), ("#late", 1), ("flu", 1), ("the", 1)]
+
     # Replaying the last batch changes nothing.
     job.process_batch(spark.read.parquet(os.path.join(landing, "feed-002.parquet")), 2)
     assert sorted(map(tuple, job.reports().collect()), key=str) == want
@@ -135,3 +142,20 @@ def test_kind_counts_include_collectors_that_deliver_late(spark, scratch):
         monitor.start_kind_counts(read_feed_stream(spark, landing, 1), dest, checkpoint).awaitTermination()
     got = sorted((r.ingest_hour.hour, r.lines) for r in monitor.read_kind_counts(spark, dest).collect())
     assert got == [(8, 1), (9, 1), (10, 1), (20, 1)]
+
+
+def test_repaired_reports_equal_a_full_run_in_any_time_zone(spark, scratch):
+    terms, stops = _lists(spark)
+    late_hour = F.lit(_at(8, 0))
+    want = feed_reports(raw.parse_posts(_all_lines(spark)), terms, stops).where(F.col("hour") == late_hour)
+    want = sorted(map(tuple, want.collect()), key=str)
+    dest = os.path.join(scratch, "reports")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = publish.repair_reports_to(_all_lines(spark), terms, stops, dest)
+        assert hours.selectExpr("unix_seconds(hour)", "late_posts", "first_late_line").collect() == [
+            (int(_at(8, 0).timestamp()), 1, 5)]
+        got = sorted(map(tuple, sinks.read_reports(spark, dest).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
