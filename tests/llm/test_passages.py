@@ -1,12 +1,13 @@
 """Benchmark passages, repeated lines and personal data against brute force."""
 
+import os
 import random
 import re
 from collections import Counter
 
 from posttrends.llm.decontamination import contamination, drop_contaminated, find_passages
 from posttrends.llm.personal_data import personal_data
-from posttrends.llm.repeated_lines import repeated_lines, without_repeated_lines
+from posttrends.llm.repeated_lines import deduplicated_lines, repeated_lines, without_repeated_lines
 from tests.llm.conftest import ODD, make_docs
 
 ITEM = "item_id string, text string"
@@ -67,6 +68,13 @@ def test_later_copies_of_line_runs_go(spark):
     assert {(r.id, r.line) for r in repeated_lines(docs, n=3).collect()} == {(2, 1), (2, 2), (2, 4)}  # in the fourth text a second run of three has no room
 
 
+def test_one_long_line_shared_by_unique_documents_goes(spark, scratch):
+    shared = " ".join(f"w{i}" for i in range(150))
+    make_docs(spark, [(1, f"a\n{shared}\nb"), (2, f"c\n{shared}\nd")]).write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = {r.doc_id: (r.text, r.n_deleted) for r in deduplicated_lines(spark, scratch).collect()}
+    assert found == {1: (f"a\n{shared}\nb", 0), 2: ("c\nd", 1)}
+
+
 def test_lines_of_odd_and_empty_tables(odd, empty):
     found = without_repeated_lines(odd)
     assert Counter(r.text for r in found.collect()) == Counter(text for _, text in ODD)
