@@ -3,10 +3,13 @@
 The standard library's parser streams over a page and gives lines of text, one
 for each block element, with the number of tags around them. Lines inside
 menus, footers, forms and the like, or in elements whose class or id names such
-a part, are left out. The ratios of text to tags are smoothed with a Gaussian
-kernel and split into two clusters. The main text is the element whose lines
-exceed the clusters' threshold most in total, with all of its lines, also short
-ones. Null and empty pages and pages without text give an empty text.
+a part, are left out. The logarithms of the ratios of text to tags are smoothed
+with a Gaussian kernel and split into two clusters; without logarithms, short
+paragraphs would be set against long ones. The upper cluster shows where the
+content lies. If most of it is in ``article`` or ``main`` elements, the main text
+is all of those that hold content; otherwise it is the smallest element around
+all content. Either way all lines in there count, also short ones. Null and
+empty pages and pages without text give an empty text.
 """
 
 from __future__ import annotations
@@ -37,11 +40,12 @@ KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2)
 
 
 class Lines(HTMLParser):
-    """Lines of text with the open regions and the number of tags around them."""
+    """Lines of text with the number of tags before them, the open regions and
+    the outermost ``article`` or ``main`` element, or 0."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
         self.open: list[tuple[str, int, bool]] = []  # name, region number or 0, aside
         self.text: list[str] = []
         self.tags = self.regions = 0
@@ -49,7 +53,8 @@ class Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text and not any(aside for _, _, aside in self.open):
-            self.lines.append((text, max(1, self.tags), tuple(n for _, n, _ in self.open if n)))
+            self.lines.append((text, max(1, self.tags), tuple(n for _, n, _ in self.open if n),
+                               next((n for name, n, _ in self.open if name in ("article", "main")), 0)))
         if text:
             self.tags = 0
         self.text = []
@@ -102,15 +107,15 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    ratio = np.array([len(text) / tags for text, tags, _ in parser.lines])
+    ratio = np.log1p([len(text) / tags for text, tags, _, _ in parser.lines])
     weight = np.convolve(np.ones(len(ratio)), KERNEL)[2:-2]
     smooth = np.convolve(ratio, KERNEL)[2:-2] / weight
-    surplus: dict[int, float] = {}
-    for value, (_, _, regions) in zip(smooth - threshold(smooth), parser.lines):
-        for region in regions or (0,):
-            surplus[region] = surplus.get(region, 0.0) + value
-    best = max(surplus, key=lambda region: (surplus[region], -region))
-    return "\n".join(text for text, _, regions in parser.lines if best in (regions or (0,)))
+    content = [line for line, upper in zip(parser.lines, smooth >= threshold(smooth)) if upper]
+    articles = {article for _, _, _, article in content if article}
+    if 2 * sum(len(text) for text, _, _, article in content if article) >= sum(len(text) for text, _, _, _ in content):
+        return "\n".join(text for text, _, _, article in parser.lines if article in articles)
+    around = set.intersection(*(set(regions) for _, _, regions, _ in content))
+    return "\n".join(text for text, _, regions, _ in parser.lines if around <= set(regions))
 
 
 def extracted(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 import sentencepiece
@@ -107,6 +108,28 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "plain words", "<div><p>a<p>b")] == ["", "", "", "plain words", "a\nb"]
 
 
+LONG, SHORT = "A sentence of the article that goes on for a while. " * 12, "A short paragraph of about eighty characters, which is as much a part of it all."
+
+
+@pytest.mark.parametrize("parts", [
+    "<h1>Headline</h1><div>" + f"<p>{LONG}" * 8 + "</div>",
+    "<section>" + f"<p>{LONG}</p>" * 6 + "</section><section>" + f"<p>{SHORT}</p>" * 6 + "</section>",
+    f"<p>{SHORT}</p><blockquote>" + f"<p>{LONG}</p>" * 3 + f"</blockquote><p>{SHORT}</p><p>End.</p>",
+], ids=["body div", "sections", "quotation"])
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_main_text_keeps_all_parts_of_an_article(parts, name):
+    links = "<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul>"
+    expected = [" ".join(text.split()) for text in re.split("<[^>]*>", parts) if text.strip()]
+    assert main_text(f"<body><div>{links}</div><{name}>{parts}</{name}><div>{links}</div></body>").split("\n") == expected
+
+
+def test_main_text_without_an_article_keeps_short_sections():
+    sections = "<div>" + f"<p>{LONG}</p>" * 6 + "</div><div>" + f"<p>{SHORT}</p>" * 6 + "</div>"
+    links = "<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul>"
+    found = main_text(f"<body><div>{links}</div><div>{sections}</div></body>").split("\n")
+    assert found == [LONG.strip()] * 6 + [SHORT] * 6
+
+
 def test_extracted_keeps_columns_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None), (None, PAGE)], "page_id int, html string")
     assert extracted(pages).columns == ["page_id", "html", "text"]
