@@ -10,8 +10,9 @@ long text does not hide one abusive sentence; a logistic curve, fitted on labell
 that the models have not seen, turns it into a probability.
 
 The n-gram counts cover all labelled documents outside the held-out fold and
-the calibration fold. The scoring table that tasks receive has a fixed number
-of slots, whatever the corpus size; n-grams that share one are averaged.
+the calibration fold. Every n-gram keeps its own ratio. Tasks receive the ratios
+as sorted arrays; where these would outgrow a task's memory, they are joined
+with the n-grams of the texts instead, with the same scores.
 
 Null and empty texts get the score of a text without evidence. Ids that repeat
 among the labels count as toxic if any of their rows is; labels that are null
@@ -33,7 +34,7 @@ from posttrends.llm.store import read, stored
 ORDER = 4
 DISCOUNT = 1.0
 PASSAGE = 12  # bytes over which the likelihoods are compared
-SLOTS = 4_194_301
+HELD = 8_000_000  # ratios that every task can hold, 12 bytes each
 BIN = 0.002  # width of the score classes on which the logistic curve is fitted
 
 
@@ -48,7 +49,7 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _ratios(counts: DataFrame) -> DataFrame:
-    """``(slot, known, ratio)``: the log-likelihood ratio of each n-gram
+    """``(key, known, ratio)``: the log-likelihood ratio of each n-gram
     (``known``) and, for n-grams never seen, of each context."""
     tail = 256 ** (ORDER - 1)
     counts = counts.withColumn("context", F.floor(F.col("gram") / 256)).withColumn("suffix", F.col("gram") % tail)
@@ -67,34 +68,81 @@ def _ratios(counts: DataFrame) -> DataFrame:
         return own + free(c) * F.col("shared")
 
     known = counts.join(contexts, "context").join(shared, "suffix").select(
-        F.col("gram").alias("key"), F.lit(True).alias("known"), F.log(likelihood(1) / likelihood(0)).alias("ratio"),
-        (F.col("n0") + F.col("n1")).alias("weight"))
-    unseen = contexts.select(F.col("context").alias("key"), F.lit(False).alias("known"), F.log(free(1) / free(0)).alias("ratio"),
-                             (F.col("all0") + F.col("all1")).alias("weight"))
-    return (known.union(unseen).groupBy((F.col("key") % SLOTS).cast("int").alias("slot"), "known")
-            .agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio")))
+        F.col("gram").alias("key"), F.lit(True).alias("known"), F.log(likelihood(1) / likelihood(0)).cast("float").alias("ratio"))
+    unseen = contexts.select(F.col("context").alias("key"), F.lit(False).alias("known"), F.log(free(1) / free(0)).cast("float").alias("ratio"))
+    return known.union(unseen)
+
+
+def _sorted(keys: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order with their ratios; the last one is above all n-grams."""
+    order = np.argsort(keys)
+    return np.append(keys[order], np.iinfo(np.int64).max), np.append(ratios[order], np.float32(0))
+
+
+def _found(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ratio of each key, 0 where the table lacks it, and whether it is there."""
+    at = np.searchsorted(table[0], keys)
+    held = table[0][at] == keys
+    return np.where(held, table[1][at], np.float32(0)), held
+
+
+def _raw(found: np.ndarray) -> float:
+    total = np.concatenate([[0.0], np.cumsum(found, dtype=float)])
+    width = min(PASSAGE, len(found))
+    return float((total[width:] - total[:len(total) - width]).max()) / PASSAGE
 
 
 def _scorer(table):
+    """Scores texts by a table of all ratios that every task holds."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, known, ratios = table.value
-        seen, contexts = np.full(SLOTS, np.nan, np.float32), np.zeros(SLOTS, np.float32)
-        seen[slots[known]], contexts[slots[~known]] = ratios[known], ratios[~known]
+        seen, contexts = table.value
 
         def score(text: str | None) -> float:
             keys = grams(text, ORDER)
-            found = seen[keys % SLOTS]
-            odd = np.isnan(found)
-            found[odd] = contexts[(keys[odd] >> 8) % SLOTS]
-            total = np.concatenate([[0.0], np.cumsum(found, dtype=float)])
-            width = min(PASSAGE, len(found))
-            return float((total[width:] - total[:len(total) - width]).max()) / PASSAGE
+            found, held = _found(seen, keys)
+            found[~held] = _found(contexts, keys[~held] >> 8)[0]
+            return _raw(found)
 
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "part": frame["part"], "raw": [score(text) for text in frame["text"]]})
+            yield frame[["id", "mark", "part"]].assign(raw=[score(text) for text in frame["text"]])
     return run
 
 
+def _text_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame({"mark": frame["mark"], "grams": [np.unique(grams(text, ORDER)) for text in frame["text"]]})
+
+
+def _score_joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Scores texts by the ratios of their own n-grams, which come with them."""
+    none = np.zeros(0)
+    for frame in frames:
+        raw = [_raw(_found(_sorted(np.asarray(none if keys is None else keys, np.int64),
+                                   np.asarray(none if ratios is None else ratios, np.float32)), grams(text, ORDER))[0])
+               for text, keys, ratios in zip(frame["text"], frame["keys"], frame["ratios"])]
+        yield frame[["id", "mark", "part"]].assign(raw=raw)
+
+
+def _scores(docs: DataFrame, ratios: DataFrame, held: int) -> DataFrame:
+    """``(id, mark, part, raw)`` of each row of ``docs``. Up to ``held`` ratios are
+    sent to the tasks; more are joined with the n-grams of the texts."""
+    kind = f"id {docs.schema['id'].dataType.simpleString()}, mark bigint, part bigint, raw double"
+    if ratios.count() <= held:
+        table = ratios.toPandas()
+        known, keys, values = (table[c].to_numpy(t) for c, t in (("known", bool), ("key", np.int64), ("ratio", np.float32)))
+        sent = docs.sparkSession.sparkContext.broadcast((_sorted(keys[known], values[known]), _sorted(keys[~known], values[~known])))
+        return docs.mapInPandas(_scorer(sent), kind)
+    own = (docs.select("mark", "text").mapInPandas(_text_grams, "mark bigint, grams array<bigint>")
+           .select("mark", F.explode("grams").alias("gram")).distinct())
+    seen = ratios.where("known").select(F.col("key").alias("gram"), F.col("ratio").alias("seen"))
+    contexts = ratios.where("not known").select(F.col("key").alias("context"), F.col("ratio").alias("unseen"))
+    pairs = (own.join(seen, "gram", "left").withColumn("context", F.shiftright("gram", 8)).join(contexts, "context", "left")
+             .select("mark", F.struct("gram", F.coalesce("seen", "unseen", F.lit(0).cast("float")).alias("ratio")).alias("pair")))
+    lists = (pairs.groupBy("mark").agg(F.collect_list("pair").alias("pairs"))
+             .select("mark", F.col("pairs.gram").alias("keys"), F.col("pairs.ratio").alias("ratios")))
+    return docs.join(lists, "mark", "left").mapInPandas(_score_joined, kind)
+
+
 def _curve(bins: pd.DataFrame) -> tuple[float, float]:
     """Slope and intercept of the logistic curve, by Newton steps with a weak
     pull towards 0 that keeps separable data finite."""
@@ -113,21 +161,17 @@ def _curve(bins: pd.DataFrame) -> tuple[float, float]:
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             label_col: str = "toxic") -> DataFrame:
+             label_col: str = "toxic", held: int = HELD) -> DataFrame:
     """For each row of ``docs``: ``id``, ``held_out`` (whether labels of its id
     were never used) and ``score`` from 0 to 1."""
-    spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), fold(id_col).alias("part"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"),
+                       fold(id_col).alias("part"))
     marks = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
              .agg(F.max(label_col).cast("int").alias("toxic")).withColumn("part", fold("id")).where("part > 0"))
     known = docs.where("part > 1").join(marks.drop("part"), "id").select("text", "toxic")
     counts = stored(known.mapInPandas(_counted, "gram bigint, n0 bigint, n1 bigint").groupBy("gram")
                     .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "grams")
-    table = _ratios(counts).toPandas()
-    sent = spark.sparkContext.broadcast((table["slot"].to_numpy(np.int64), table["known"].to_numpy(bool),
-                                         table["ratio"].to_numpy(np.float32)))
-    kind = docs.schema["id"].dataType.simpleString()
-    raw = stored(docs.mapInPandas(_scorer(sent), f"id {kind}, part bigint, raw double"), "scores")
+    raw = stored(_scores(docs, stored(_ratios(counts), "ratios"), held), "scores")
     bins = (raw.where("part = 1").join(marks, ["id", "part"]).groupBy(F.round(F.col("raw") / BIN).cast("int").alias("bin"))
             .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))).toPandas()
     if not bins["toxic"].sum() or counts.where("n1 > 0").isEmpty():

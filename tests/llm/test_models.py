@@ -34,7 +34,7 @@ def test_languages_without_labels_or_rows(odd, empty):
     assert languages(empty).count() == 0
 
 
-@pytest.mark.xfail(reason="reaches 0.945: with some two hundred toxic documents to learn from, about half of the unseen "
+@pytest.mark.xfail(reason="reaches 0.947: with some two hundred toxic documents to learn from, about half of the unseen "
                           "ones are found")
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
@@ -75,6 +75,19 @@ def test_toxicity_of_texts_without_evidence(spark, odd):
     assert drop_toxic(odd, marks).columns == odd.columns
 
 
+def test_each_byte_run_keeps_its_own_ratio(spark):
+    """Two runs of bytes whose numbers are equal modulo a table size must not
+    share a ratio, whether tasks hold the ratios or join them. Both are made up."""
+    number = int.from_bytes(b"zorg", "big")
+    other = next(run for i in range(1, 1000) if (run := (number - i * 4_194_301).to_bytes(4, "big")).isalnum() and run.islower())
+    rows = [(i, "calm words here " + ("zorg" if i % 4 == 0 else f"{other.decode()} " * 9)) for i in range(400)]
+    marks = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    docs = make_docs(spark, rows + [(None, None), (401, ""), (402, "never seen before")])
+    held, joined = ({r.id: r.score for r in toxicity(docs, marks, held=n).collect()} for n in (10**6, 0))
+    assert held == pytest.approx(joined)
+    assert all((held[i] >= 0.5) == (i % 4 == 0) for i in range(400))
+
+
 def test_toxicity_without_labels_or_rows(spark, odd, empty):
     marks = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert {r.score for r in toxicity(odd, marks).collect()} == {0.0}
