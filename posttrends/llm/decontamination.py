@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from posttrends.llm.store import read, stored
+from posttrends.llm.store import read, stored, without
 from posttrends.llm.words import ALPHANUMERIC, WordHasher, mix
 
 FILTER_BITS = 1 << 23  # a megabyte, whatever the size of the benchmark
@@ -72,8 +72,8 @@ def _postings(known, shortest: int, slack: int):
                 terms.append(words[at].view(np.int64))
                 places.append(at.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(counts, pa.int64()), pa.array(terms, pa.list_(pa.int64())),
-                 pa.array(places, pa.list_(pa.int32()))], ["id", "n_words", "terms", "places"])
+                [batch["id"], batch["mark"], pa.array(counts, pa.int64()), pa.array(terms, pa.list_(pa.int64())),
+                 pa.array(places, pa.list_(pa.int32()))], ["id", "mark", "n_words", "terms", "places"])
     return run
 
 
@@ -93,11 +93,11 @@ def find_passages(docs: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
     """Occurrences of every window of ``n`` item words (of the whole item where
     it is shorter) in ``docs``.
 
-    Returns the indexed rows, ``(row, id, n_words)``, and the matches, ``(row,
-    item, start, length)`` with ``start`` counted in words from 0.
+    Returns the indexed rows, ``(row, id, mark, n_words)`` with a hash of
+    the text, and the matches, ``(row, item, start, length)`` with ``start`` counted in words from 0.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     item_kind, kind = items.schema["id"].dataType.simpleString(), docs.schema["id"].dataType.simpleString()
     items = stored(items.mapInArrow(_item_terms, f"item {item_kind}, terms array<bigint>").where("size(terms) > 0"), "items")
@@ -111,7 +111,7 @@ def find_passages(docs: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
     known = spark.sparkContext.broadcast(
         _filter(items.select(F.explode("terms").alias("term")).distinct()).tobytes())
     rows = stored(docs.mapInArrow(_postings(known, shortest, slack),
-                                  f"id {kind}, n_words bigint, terms array<bigint>, places array<int>")
+                                  f"id {kind}, mark bigint, n_words bigint, terms array<bigint>, places array<int>")
                   .withColumn("row", F.monotonically_increasing_id()), "index")
     postings = (rows.where("size(terms) > 0")
                 .select("row", F.explode(F.arrays_zip("terms", "places")).alias("p"))
@@ -133,7 +133,7 @@ def find_passages(docs: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
         p["terms"] == F.get("terms", i)) & (F.abs(p["places"] - F.col("start") - i) <= slack)))
     matches = (found.withColumn("near", near).where(agrees)
                .select("row", F.explode("items").alias("item"), "start", "length"))
-    return rows.select("row", "id", "n_words"), stored(matches, "matches")
+    return rows.select("row", "id", "mark", "n_words"), stored(matches, "matches")
 
 
 def contamination(docs: DataFrame, items: DataFrame, n: int = 10, **columns: str) -> DataFrame:
@@ -163,8 +163,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, n: int = 10, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that hold a benchmark passage. Rows that
-    share an id are kept or dropped together."""
+    """``docs`` without documents that hold a benchmark passage. Each row
+    is judged by its own text, also where ids repeat or are null."""
     rows, matches = find_passages(docs, items, n, id_col=id_col, text_col=text_col)
-    lost = rows.join(matches, "row", "left_semi").select(F.col("id").alias("__lost")).distinct()
-    return docs.join(lost, F.col(id_col).eqNullSafe(F.col("__lost")), "left_anti")
+    return without(docs, rows.join(matches, "row", "left_semi"), id_col, text_col)

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttrends.llm.components import components
-from posttrends.llm.store import read, stored
+from posttrends.llm.store import read, stored, without
 from posttrends.llm.words import NOT_SPACE, WordHasher, mix, runs
 
 BANDS, ROWS = 40, 6
@@ -105,8 +105,8 @@ def _sketched(n: int):
                     for i, name, key in zip(full, fingerprints([sets[i] for i in full]), keys.view(np.int64)):
                         prints[i], bands[i] = name, key
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))], ["id", "size", "set", "bands"])
+                    [part["id"], part["mark"], pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()),
+                     pa.array(bands, pa.list_(pa.int64()))], ["id", "mark", "size", "set", "bands"])
     return run
 
 
@@ -168,9 +168,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """For each row of ``docs``: ``id``, ``size`` (number of distinct runs of
     ``n`` words), ``component`` (smallest id that links lead to) and ``kept``
     (whether the row's id is that one)."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _grouped(docs, id_col, text_col, n, percent).drop("mark")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int = 5, percent: int = 80) -> DataFrame:
+    """The same with ``mark``, a hash of the text."""
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    rows = stored(docs.mapInArrow(_sketched(n), f"id {kind}, size bigint, set binary, bands array<bigint>"), "sketches")
+    rows = stored(docs.mapInArrow(_sketched(n), f"id {kind}, mark bigint, size bigint, set binary, bands array<bigint>"), "sketches")
     heads = stored(rows.where("set is not null").groupBy("set").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.first("bands").alias("bands")), "classes")
@@ -203,7 +208,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named = heads.select("set", "id").join(named, "set", "left").select("set", F.coalesce("least", "id").alias("least"))
     component = F.coalesce("least", "id")
     return rows.join(named, "set", "left").select(
-        "id", "size", component.alias("component"), F.col("id").eqNullSafe(component).alias("kept"))
+        "id", "mark", "size", component.alias("component"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
 def _joined(links: DataFrame | None, more: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -222,7 +227,6 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents whose group has a smaller id. Rows that share
-    an id are kept or dropped together."""
-    lost = near_copies(docs, id_col, text_col).where("not kept").select(F.col("id").alias("__lost")).distinct()
-    return docs.join(lost, F.col(id_col).eqNullSafe(F.col("__lost")), "left_anti")
+    """``docs`` without documents whose group has a smaller id. Each row
+    is judged by its own text, also where ids repeat or are null."""
+    return without(docs, _grouped(docs, id_col, text_col).where("not kept"), id_col, text_col)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttrends.llm.grams import Counter, fold, grams
-from posttrends.llm.store import read, stored
+from posttrends.llm.store import read, stored, without
 
 ORDER = 4
 DISCOUNT = 1.0
@@ -164,6 +164,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
              label_col: str = "toxic", held: int = HELD) -> DataFrame:
     """For each row of ``docs``: ``id``, ``held_out`` (whether labels of its id
     were never used) and ``score`` from 0 to 1."""
+    return _scored(docs, labels, id_col, text_col, label_col, held).drop("mark")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str = "toxic",
+            held: int = HELD) -> DataFrame:
+    """The same with ``mark``, a hash of the text."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"),
                        fold(id_col).alias("part"))
     marks = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
@@ -179,7 +185,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     else:
         slope, intercept = _curve(bins)
         score = 1 / (1 + F.exp(-(slope * F.col("raw") + intercept)))
-    return raw.select("id", (F.col("part") == 0).alias("held_out"), score.alias("score"))
+    return raw.select("id", "mark", (F.col("part") == 0).alias("held_out"), score.alias("score"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +195,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that score 0.5 or more. Rows that share an
-    id are kept or dropped together."""
-    lost = (toxicity(docs, labels, id_col, text_col).where("score >= 0.5").select(F.col("id").alias("__lost")).distinct())
-    return docs.join(lost, F.col(id_col).eqNullSafe(F.col("__lost")), "left_anti")
+    """``docs`` without documents that score 0.5 or more. Each row is
+    judged by its own text, also where ids repeat or are null."""
+    return without(docs, _scored(docs, labels, id_col, text_col).where("score >= 0.5"), id_col, text_col)

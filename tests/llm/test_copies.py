@@ -88,6 +88,12 @@ def test_near_copies_equal_brute_force(spark, n):
         assert {r.doc_id for r in drop_near_copies(docs).collect()} == {i for i, _, _, kept in expected if kept}
 
 
+def test_a_near_copy_without_an_id_takes_no_other_row_along(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = make_docs(spark, [(1, text), (None, f"{text} more"), (None, "a clean text of its own")])
+    assert {r.text for r in drop_near_copies(docs).collect()} == {text, "a clean text of its own"}
+
+
 def test_near_copies_of_odd_rows(odd, empty):
     assert near_copies(odd).count() == len(ODD)
     assert drop_near_copies(odd).columns == odd.columns

@@ -75,6 +75,14 @@ def test_toxicity_of_texts_without_evidence(spark, odd):
     assert drop_toxic(odd, marks).columns == odd.columns
 
 
+def test_a_toxic_row_without_an_id_takes_no_other_along(spark):
+    """Invented words stand for abuse."""
+    rows = [(i, "calm words here" if i % 4 else "vile zorg words") for i in range(400)]
+    marks = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    left = drop_toxic(make_docs(spark, rows + [(None, "vile zorg words"), (None, "calm words here")]), marks).collect()
+    assert [r.text for r in left if r.doc_id is None] == ["calm words here"]
+
+
 def test_each_byte_run_keeps_its_own_ratio(spark):
     """Two runs of bytes whose numbers are equal modulo a table size must not
     share a ratio, whether tasks hold the ratios or join them. Both are made up."""

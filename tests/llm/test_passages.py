@@ -53,6 +53,11 @@ def test_proximity_matches_allow_words_to_stand_off(spark):
     assert found(1) == {1, 2}
 
 
+def test_a_contaminated_row_without_an_id_takes_no_other_along(spark):
+    docs = make_docs(spark, [(None, "it says one two here"), (None, "a clean text")])
+    assert [r.text for r in drop_contaminated(docs, spark.createDataFrame([("a", "one two")], ITEM)).collect()] == ["a clean text"]
+
+
 def test_contamination_of_odd_and_empty_tables(spark, odd, empty):
     bench = spark.createDataFrame([("a", "one two")], ITEM)
     assert contamination(odd, bench).where("n_hit > 0").count() == 2
