@@ -1,7 +1,8 @@
 """Prepares a document collection for language-model training.
 
 The stages drop toxic documents, exact copies, near copies and documents with
-benchmark passages, and encode what is left. Each stage reads what the one
+benchmark passages, and encode what is left; ``round_trip`` says whether a
+document's ids decode to its text. Each stage reads what the one
 before it has written.
 """
 
@@ -10,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posttrends.llm.decontamination import drop_contaminated
-from posttrends.llm.encoding import MODEL, encoded
+from posttrends.llm.encoding import MODEL, decoded, encoded
 from posttrends.llm.exact_copies import drop_copies
 from posttrends.llm.near_copies import drop_near_copies
 from posttrends.llm.store import read, stored
@@ -36,7 +38,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    back = decoded(encoded(docs, model_file), model_file, text_col="__decoded")
+    return back.withColumn("round_trip", F.col("__decoded").eqNullSafe(F.col("text"))).drop("__decoded")
 
 
 STAGES = [

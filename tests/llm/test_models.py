@@ -162,10 +162,16 @@ def test_pipeline_stages_take_any_rows(spark, request, data_root, rows):
     docs = request.getfixturevalue(rows)
     for name, stage in corpus_pipeline.STAGES:
         after = stage(spark, docs, os.path.join(data_root, "sf0.001"))
-        assert after.columns == docs.columns + ["piece_ids"] * (name == "encoding")
+        assert after.columns == docs.columns + ["piece_ids", "round_trip"] * (name == "encoding")
         assert after.count() <= docs.count()
 
 
+def test_pipeline_checks_that_ids_decode(spark, data_root):
+    docs = make_docs(spark, [(1, "plain words"), (2, None), (3, "a\u2581b")])  # U+2581 decodes to a space
+    found = corpus_pipeline.encoding(spark, docs, os.path.join(data_root, "sf0.001")).collect()
+    assert {r.doc_id: r.round_trip for r in found} == {1: True, 2: True, 3: False}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     left = corpus_pipeline.run(spark, folder)
