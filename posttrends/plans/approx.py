@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttrends.operators import reports as rep
-from posttrends.operators import sketches
+from posttrends.operators import audience, sketches
 from posttrends.operators.counts import with_day, with_hour
 from posttrends.operators.terms import remove_stop_words
+from posttrends.session import stored
 from posttrends.sources.tables import read_table
 
 
@@ -46,3 +47,13 @@ def approx_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFram
     sketch = sketches.count_min_sketch(kw, "hour", "keyword", "n")
     keys = kw.select("hour", "keyword").distinct()
     return sketches.sketch_lookup(sketch, keys, "hour", "keyword")
+
+
+def span_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many authors posted in the day, the week and the 30 days up to
+    each hour, from stored summaries of the hours."""
+    hourly = stored(audience.hourly_summaries(read_table(spark, data_dir, "post_authors")), "audience-hours")
+    daily = stored(audience.daily_summaries(hourly), "audience-days")
+    spans = hourly.select(F.timestamp_seconds(F.col("first") * 3600).alias("hour"),
+                          F.explode(F.array(*map(F.lit, (24, 168, 720)))).alias("span_hours"))
+    return audience.audience(hourly.union(daily), spans)

@@ -19,7 +19,7 @@ from posttrends.operators import lateness
 from posttrends.operators import reports as rep
 from posttrends.operators.tablestats import validation_reason
 from posttrends.plans.hourly import BACKFILL_FIRST_HOUR, BACKFILL_LAST_HOUR
-from posttrends.session import scratch_path
+from posttrends.session import scratch_path, stored
 from posttrends.sources import feed as raw
 from posttrends.sources import sinks
 from posttrends.sources.tables import read_table
@@ -68,11 +68,15 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("line_id", "archive_file", "received_at", "value", "reason"))
 
 
-def stored_counts(spark: SparkSession, feed: DataFrame) -> DataFrame:
+def stored_counts(spark: SparkSession, feed: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """``table, hour, value, n`` of a feed's authors, hashtags and tokens, written
-    once so that the reports read the counts and not the feed."""
+    once so that the reports read the counts and not the feed. With ``hours``
+    only their posts are split into tokens and counted."""
     path = scratch_path(spark, "value-counts")
-    sinks.value_counts(sinks.flat_rows(raw.classify_lines(feed))).write.partitionBy("table").parquet(path)
+    lines = raw.classify_lines(feed)
+    if hours is not None:
+        lines = lines.where(F.col("kind") == "post").withColumn("hour", hour_start(F.col("ts"))).join(hours, "hour", "left_semi").drop("hour")
+    sinks.value_counts(sinks.flat_rows(lines)).write.partitionBy("table").parquet(path)
     return spark.read.parquet(path).withColumn("hour", hour_from_label(F.col("hour")))
 
 
@@ -93,7 +97,7 @@ def repair_reports_to(feed: DataFrame, watch_terms: DataFrame, stop_words: DataF
     path = scratch_path(spark, "late-hours")
     lateness.hours_to_repair(raw.parse_posts(feed)).write.parquet(path)
     hours = spark.read.parquet(path)
-    counts = stored_counts(spark, feed).join(hours, "hour", "left_semi")
+    counts = stored_counts(spark, feed, hours)
     sinks.write_reports(rep.reports_from_counts(counts, watch_terms, stop_words), dest, hours)
     return hours
 
@@ -104,6 +108,47 @@ def late_post_repair(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "stop_words"), scratch_path(spark, "repaired-reports"))
 
 
+def deleted_ids(feed: DataFrame) -> DataFrame:
+    """``id`` of every post that a delete notice of the feed names."""
+    named = F.from_json("value", schemas.RAW_DELETE)["delete"]["status"]["id"]
+    return (raw.classify_lines(feed).where(F.col("kind") == "delete").select(named.alias("id"))
+            .where(F.col("id").isNotNull()).distinct())
+
+
+def purge_posts(spark: SparkSession, ids: DataFrame, tables: str, reports: str, watch_terms: DataFrame,
+                stop_words: DataFrame) -> DataFrame:
+    """Remove the posts ``ids`` from the flat tables published at ``tables``, rebuild
+    the reports published at ``reports`` for the hours that lose one, and return
+    these hours (``hour``).
+
+    Both appear as new versions; earlier ones stay for readers that still use
+    them, and whoever keeps the storage may delete them. If no stored post is
+    named, nothing is written, so a second purge changes nothing.
+    """
+    ids = stored(ids, "deleted-ids")
+    rows = sinks.read_flat_tables(spark, sinks.published(spark, tables))
+    hours = stored(rows.where(F.col("table") == "authors").join(ids, "id", "left_semi").select("hour").distinct(), "purged-hours")
+    if not hours.isEmpty():
+        folder = sinks.publish(spark, tables, lambda new: sinks.write_sorted_tables(rows.join(ids, "id", "left_anti"), new))
+        left = sinks.read_flat_tables(spark, folder).join(hours, "hour", "left_semi")
+        counts = stored(sinks.value_counts(left), "value-counts").withColumn("hour", hour_from_label(F.col("hour")))
+        sinks.write_reports(rep.reports_from_counts(counts, watch_terms, stop_words), reports,
+                            hours.select(hour_from_label(F.col("hour")).alias("hour")))
+    return hours.select(hour_from_label(F.col("hour")).alias("hour"))
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed's tables and reports, honour its delete notices, and return
+    the reports of the hours that lost a post."""
+    feed, terms, stops = (read_table(spark, data_dir, name) for name in ("feed_lines", "watch_terms", "stop_words"))
+    tables, reports = scratch_path(spark, "flat-tables"), scratch_path(spark, "feed-reports")
+    folder = sinks.publish(spark, tables, lambda new: sinks.write_sorted_tables(sinks.flat_rows(raw.classify_lines(feed)), new))
+    counts = stored(sinks.value_counts(sinks.read_flat_tables(spark, folder)), "value-counts")
+    sinks.write_reports(rep.reports_from_counts(counts.withColumn("hour", hour_from_label(F.col("hour"))), terms, stops), reports)
+    hours = purge_posts(spark, deleted_ids(feed), tables, reports, terms, stops)
+    return sinks.read_reports(spark, reports).join(hours, "hour", "left_semi").select("report", "hour", "key", "n", "rank")
+
+
 def span_hours(spark: SparkSession, first_hour, last_hour) -> DataFrame:
     """Every hour from ``first_hour`` to ``last_hour``, both included."""
     first, last = rep.hour_span(first_hour, last_hour)

@@ -10,18 +10,22 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.text import hashtags_of, tokens_of
 from posttrends.functions.time import hour_from_label, hour_label, hour_start
-from posttrends.operators.reports import REPORT_KEYS
+from posttrends.operators.flatten import authors, hashtags, statuses, tokens
+from posttrends.session import stored
 
 FLAT_TABLES = ("authors", "hashtags", "tokens", "statuses")
 QUARANTINE = "quarantine"
 VALUE_NAMES = {"authors": "screen_name", "hashtags": "hashtag", "tokens": "token", "statuses": "text"}
 
+FLAT_SCHEMA = ("line_id bigint, pos int, ts timestamp, value string, id bigint, archive_file string, "
+               "received_at timestamp, reason string, table string, hour string")
 _ROW = ("struct<table:string,line_id:bigint,pos:int,ts:timestamp,value:string,id:bigint,"
         "archive_file:string,received_at:timestamp,reason:string>")
 
@@ -82,6 +86,14 @@ def value_counts(rows: DataFrame) -> DataFrame:
             .groupBy("table", "hour", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
+def write_sorted_tables(rows: DataFrame, dest: str) -> None:
+    """Write :func:`flat_rows` output partitioned by table, each file in order of the
+    hour. For tables that are written anew as a whole: scans skip row groups of
+    other hours, without a file for every hour."""
+    (rows.hint("rebalance", "table").sortWithinPartitions("table", "hour")
+     .write.mode("overwrite").partitionBy("table").parquet(dest))
+
+
 def write_flat_tables(rows: DataFrame, dest: str, mode: str = "overwrite") -> None:
     """Write :func:`flat_rows` output as one dataset partitioned by table and hour."""
     (rows.hint("rebalance", "table", "hour")
@@ -89,6 +101,11 @@ def write_flat_tables(rows: DataFrame, dest: str, mode: str = "overwrite") -> No
      .partitionBy("table", "hour").parquet(dest))
 
 
+def read_flat_tables(spark: SparkSession, dest: str) -> DataFrame:
+    """All rows written by :func:`write_flat_tables` or :func:`write_sorted_tables`."""
+    return spark.read.schema(FLAT_SCHEMA).parquet(dest)
+
+
 def read_flat_output(spark: SparkSession, dest: str, table: str) -> DataFrame:
     """One table written by :func:`write_flat_tables`, with its own column names."""
     df = spark.read.parquet(dest).where(F.col("table") == table)
@@ -111,28 +128,36 @@ def _writers(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+REPORT_SCHEMA = "key string, n bigint, rank int, report string, hour string"
+
+
 def write_reports(reports: DataFrame, dest: str, hours: DataFrame | None = None) -> None:
-    """Write ``report, hour, key, n, rank`` partitioned by report and hour label.
+    """Publish ``report, hour, key, n, rank`` partitioned by report and hour label.
 
-    Dynamic partition overwrite replaces the hours present in ``reports``; other
-    hours already under ``dest`` stay untouched. ``hours`` (a column ``hour``)
-    lists the hours that a rerun covers: each gets a row of rank 0 per report,
-    which readers skip, so that an hour left without rows loses its old ones.
+    A rerun replaces the reports of ``hours`` (a column ``hour``; by default those
+    present in ``reports``) and keeps those of all other hours. An hour left
+    without rows has no partition in the new version. Reports are small, so the
+    rows to keep are copied, and readers never see half a rerun.
     """
-    if hours is not None:
-        names = F.explode(F.array(*[F.lit(name) for name in REPORT_KEYS])).alias("report")
-        marks = hours.select(names, "hour", F.lit(None).cast("string").alias("key"),
-                             F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("rank"))
-        reports = reports.unionByName(marks)
-    (reports.withColumn("hour", hour_label(F.col("hour")))
-     .repartition(_writers(reports), "report", "hour").sortWithinPartitions("report", "hour", "rank")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report", "hour").parquet(dest))
+    spark = reports.sparkSession
+    fresh = reports.withColumn("hour", hour_label(F.col("hour")))
+    if has_published(spark, dest):
+        fresh = stored(fresh, "reports")
+        replaced = fresh.select("report", "hour") if hours is None else hours.select(hour_label(F.col("hour")).alias("hour"))
+        kept = spark.read.schema(REPORT_SCHEMA).parquet(published(spark, dest)).join(replaced, replaced.columns, "left_anti")
+        fresh = fresh.unionByName(kept)
+
+    def write(folder: str) -> None:
+        (fresh.repartition(_writers(reports), "report", "hour").sortWithinPartitions("report", "hour", "rank")
+         .write.partitionBy("report", "hour").parquet(folder))
+
+    publish(spark, dest, write)
 
 
 def read_reports(spark: SparkSession, dest: str) -> DataFrame:
-    df = spark.read.option("basePath", dest).parquet(dest).where(F.col("rank") > 0)
-    return df.select("report", hour_from_label(F.col("hour").cast("string")).alias("hour"), "key", "n", "rank")
+    """The reports published last."""
+    df = spark.read.schema(REPORT_SCHEMA).parquet(published(spark, dest))
+    return df.select("report", hour_from_label(F.col("hour")).alias("hour"), "key", "n", "rank")
 
 
 # Null keys are written as an empty field and '' as a quoted empty field, so
@@ -167,6 +192,33 @@ def read_exported_csv(spark: SparkSession, dest: str) -> DataFrame:
                       F.row_number().over(order).cast("int").alias("line_no"), "key", "n")
 
 
+# Text tables return every value unchanged: quotes are doubled, '' is written as
+# "" and null as nothing, and white space and line breaks are left alone.
+TEXT_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC",
+                "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _text_options(table: str) -> dict[str, str]:
+    return TEXT_OPTIONS | {"sep": "\t" if table == "statuses" else ","}
+
+
+def write_text_tables(posts: DataFrame, dest: str) -> None:
+    """The four flat tables of ``posts`` as headerless ``time, value, id`` text, one
+    folder each; statuses are separated by tabs, the others by commas. ``posts``
+    is read four times and should be stored."""
+    for table, rows in {"authors": authors(posts), "hashtags": hashtags(posts), "tokens": tokens(posts), "statuses": statuses(posts)}.items():
+        (rows.select("ts", VALUE_NAMES[table], "id").write.mode("overwrite")
+         .options(**_text_options(table), quoteAll="true", nullValue="", emptyValue="").csv(os.path.join(dest, table)))
+
+
+def read_text_tables(spark: SparkSession, dest: str) -> DataFrame:
+    """``table, ts, value, id`` of all text tables."""
+    parts = [spark.read.schema("ts timestamp, value string, id bigint")
+             .options(**_text_options(table), multiLine="true", nullValue="\u0000", emptyValue="").csv(os.path.join(dest, table))
+             .select(F.lit(table).alias("table"), "ts", "value", "id") for table in FLAT_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _listed(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder, in order; none if it does not exist."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -174,6 +226,10 @@ def _listed(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
 
+def has_published(spark: SparkSession, dest: str) -> bool:
+    return bool(_listed(spark, os.path.join(dest, "complete")))
+
+
 def published(spark: SparkSession, dest: str) -> str:
     """The folder of the newest complete version below ``dest``."""
     names = _listed(spark, os.path.join(dest, "complete"))

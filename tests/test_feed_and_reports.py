@@ -15,15 +15,15 @@ from posttrends.sources import feed as raw
 from tests.conftest import feed_frame
 
 SAMPLE = [
-    '{"id":1,"created_at":"Sat Dec 08 08:00:00 +0000 2018","user":{"screen_name":"Ana"},"text":"#Flu season #flu"}',
-    '{"id":2,"created_at":"Sat Dec 08 08:15:10 +0000 2018","user":{"screen_name":"ana"},"text":"RT the influence of #music"}',
+    '{"id":1,"created_at":"Mon May 04 08:00:00 +0000 2026","user":{"screen_name":"Ana"},"text":"#Ferry leaves late #ferry"}',
+    '{"id":2,"created_at":"Mon May 04 08:15:10 +0000 2026","user":{"screen_name":"ana"},"text":"the #harbour bus"}',
     '{"delete":{"status":{"id":2}}}',
-    '{"id":3,"created_at":"Sat Dec 08 10:30:00 +0200 2018","user":{"screen_name":"Ana"},"text":"flutrump de la zika"}',
-    '{"id":4,"created_at":"Sat Dec 08 08:59:59 +0000 2018","user":{"screen_name":"Bo"}}',
-    '{"id":5,"created_at":"Sat Dec 08 09:00:00 +0000 2018","user":{"screen_name":"Bo"},"text":"#music headache"}',
-    '{"id":6,"created_at":"Sat Dec',
+    '{"id":3,"created_at":"Mon May 04 10:30:00 +0200 2026","user":{"screen_name":"Ana"},"text":"nightbuses of la ferrybus"}',
+    '{"id":4,"created_at":"Mon May 04 08:59:59 +0000 2026","user":{"screen_name":"Bo"}}',
+    '{"id":5,"created_at":"Mon May 04 09:00:00 +0000 2026","user":{"screen_name":"Bo"},"text":"#harbour delayed again"}',
+    '{"id":6,"created_at":"Mon May',
 ]
-HOUR = dt.datetime(2018, 12, 8, 8)
+HOUR = dt.datetime(2026, 5, 4, 8)
 
 
 @pytest.fixture()
@@ -33,8 +33,7 @@ def posts(spark):
 
 @pytest.fixture()
 def lists(spark):
-    terms = spark.createDataFrame([(1, "rump"), (2, "headache"), (3, "flu"), (4, "zika"), (5, "headache")],
-                                  "priority int, term string")
+    terms = spark.createDataFrame([(1, "bus"), (2, "ferry"), (3, "delay")], "priority int, term string")
     stops = spark.createDataFrame([("the", "en"), ("of", "en"), ("de", "es"), ("La", "es"), ("por que", "es")],
                                   "word string, lang string")
     return terms, stops
@@ -50,7 +49,7 @@ def test_parse_counts(posts):
 
 def test_offset_is_converted_to_utc(posts):
     row = posts.where("id = 3").collect()[0]
-    assert row.ts == dt.datetime(2018, 12, 8, 8, 30)
+    assert row.ts == dt.datetime(2026, 5, 4, 8, 30)
 
 
 def test_classify_kinds(spark):
@@ -91,25 +90,24 @@ def _report(df, key):
 
 EXPECTED = {
     "left": {
-        "hashtags": [("#flu", 2), ("#music", 1)],
+        "hashtags": [("#ferry", 2), ("#harbour", 1)],
         "users": [("Ana", 2), ("Bo", 1), ("ana", 1)],
-        "terms": [(None, 7), ("flu", 3), ("rump", 1), ("zika", 1)],
-        "keywords": [("", 4), ("#flu", 2), ("#music", 1), ("flutrump", 1), ("influence", 1), ("rt", 1),
-                     ("season", 1), ("zika", 1)],
+        "terms": [(None, 6), ("bus", 3), ("ferry", 2)],
+        "keywords": [("", 3), ("#ferry", 2), ("#harbour", 1), ("bus", 1), ("ferrybus", 1), ("late", 1), ("leaves", 1),
+                     ("nightbuses", 1)],
     },
     "right": {
-        "hashtags": [("#music", 2)],
+        "hashtags": [("#harbour", 2)],
         "users": [("Bo", 2), ("Ana", 1), ("ana", 1)],
-        "terms": [(None, 7), ("flu", 1), ("headache", 1), ("rump", 1), ("zika", 1)],
-        "keywords": [("", 4), ("#music", 2), ("flutrump", 1), ("headache", 1), ("influence", 1), ("rt", 1),
-                     ("zika", 1)],
+        "terms": [(None, 6), ("bus", 3), ("delay", 1)],
+        "keywords": [("", 3), ("#harbour", 2), ("again", 1), ("bus", 1), ("delayed", 1), ("ferrybus", 1), ("nightbuses", 1)],
     },
     "both": {
-        "hashtags": [("#flu", 2), ("#music", 2)],
+        "hashtags": [("#ferry", 2), ("#harbour", 2)],
         "users": [("Ana", 2), ("Bo", 2), ("ana", 1)],
-        "terms": [(None, 8), ("flu", 3), ("headache", 1), ("rump", 1), ("zika", 1)],
-        "keywords": [("", 4), ("#flu", 2), ("#music", 2), ("flutrump", 1), ("headache", 1), ("influence", 1),
-                     ("rt", 1), ("season", 1), ("zika", 1)],
+        "terms": [(None, 8), ("bus", 3), ("ferry", 2), ("delay", 1)],
+        "keywords": [("", 3), ("#ferry", 2), ("#harbour", 2), ("again", 1), ("bus", 1), ("delayed", 1), ("ferrybus", 1),
+                     ("late", 1), ("leaves", 1), ("nightbuses", 1)],
     },
 }
 
@@ -127,16 +125,16 @@ def test_long_lists_give_the_same_labels(spark):
     """The labels of a list don't change when terms that match nothing follow."""
     from posttrends.operators.terms import label_terms, remove_stop_words
 
-    tokens = spark.createDataFrame([("zikavirus",), ("flu",), ("abc",), (None,), ("The",)], "token string")
-    for short in ([(1, "virus"), (2, "flu"), (3, "zika")], [(1, "virus"), (2, "flu"), (3, "")]):
+    tokens = spark.createDataFrame([("nightbus",), ("tram",), ("abc",), (None,), ("The",)], "token string")
+    for short in ([(1, "bus"), (2, "tram"), (3, "night")], [(1, "bus"), (2, "tram"), (3, "")]):
         long = short + [(10 + i, f"never{i}") for i in range(600)]
         labels = [[r.term for r in label_terms(tokens, spark.createDataFrame(rows, "priority int, term string")).collect()]
                   for rows in (short, long)]
         assert labels[0] == labels[1]
         other = "" if short[2][1] == "" else None
-        assert labels[0] == ["virus", "flu", other, None, other]
+        assert labels[0] == ["bus", "tram", other, None, other]
     stops = spark.createDataFrame([("the", "en")] + [(f"never{i}", "en") for i in range(600)], "word string, lang string")
-    assert [r.keyword for r in remove_stop_words(tokens, stops).collect()] == ["zikavirus", "flu", "abc", "", ""]
+    assert [r.keyword for r in remove_stop_words(tokens, stops).collect()] == ["nightbus", "tram", "abc", "", ""]
 
 
 def test_keyword_rules(spark, lists):

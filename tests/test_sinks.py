@@ -89,6 +89,9 @@ def test_rerun_removes_rows_of_hours_left_empty(spark, scratch):
     sinks.write_reports(_reports(spark, [("users", H, "c", 5, 1)]), dest, hours)
     got = sorted((r.report, r.hour, r.key) for r in sinks.read_reports(spark, dest).collect())
     assert got == [("users", H, "c"), ("users", later, "b")]
+    folder = sinks.published(spark, dest)
+    assert sorted(name for name in os.listdir(folder) if "=" in name) == ["report=users"]
+    assert spark.read.parquet(folder).count() == 2
 
 
 def test_compact_keeps_duplicates(spark, scratch):

@@ -31,9 +31,9 @@ def _at(h, m):
 
 
 FILES = [
-    [(_post(1, _at(8, 10), "ana", "#a flu"), _at(8, 11)), (_post(2, _at(8, 20), "bo", "#a the"), _at(8, 21)),
+    [(_post(1, _at(8, 10), "ana", "#a tram"), _at(8, 11)), (_post(2, _at(8, 20), "bo", "#a the"), _at(8, 21)),
      (_post(3, _at(9, 5), "ana", "#b"), _at(9, 6)), ("{cut", _at(9, 7))],
-    [(_post(4, _at(10, 30), "cy", "#c zika"), _at(10, 31)), (_post(5, _at(8, 40), "ana", "#late"), _at(10, 40)),
+    [(_post(4, _at(10, 30), "cy", "#c ferry"), _at(10, 31)), (_post(5, _at(8, 40), "ana", "#late"), _at(10, 40)),
      ('{"delete":{"status":{"id":1}}}', _at(10, 41))],
     [(_post(6, _at(12, 0), "bo", "#d"), _at(12, 1)), ("   ", _at(12, 2))],
 ]
@@ -61,7 +61,7 @@ def _all_lines(spark):
 
 
 def _lists(spark):
-    terms = spark.createDataFrame([(1, "flu"), (2, "zika")], "priority int, term string")
+    terms = spark.createDataFrame([(1, "tram"), (2, "ferry")], "priority int, term string")
     stops = spark.createDataFrame([("the", "en")], "word string, lang string")
     return terms, stops
 
@@ -97,7 +97,7 @@ def test_feed_job_restart_and_late_repair(spark, scratch):
     volume = sorted((r.hour.hour, r.posts, r.authors, r.ids) for r in job.volume().collect())
     assert volume == [(8, 3, 2, 3), (9, 1, 1, 1), (10, 1, 1, 1), (12, 1, 1, 1)]
     assert [(r.token, r.n) for r in job.top_tokens().where(F.hour("hour") == 8).orderBy("rank").collect()] == [
-        ("#a", 2), ("#late", 1), ("flu", 1), ("the", 1)]
+        ("#a", 2), ("#late", 1), ("the", 1), ("tram", 1)]
 
     # Replaying the last batch changes nothing.
     job.process_batch(spark.read.parquet(os.path.join(landing, "feed-002.parquet")), 2)
