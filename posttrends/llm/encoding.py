@@ -215,7 +215,10 @@ def decoded(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_c
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if ids is None else pieces.value.decode(ids) for ids in batch.to_pylist()], pa.string())
+            # Slices of the flat ids; as Python numbers they would take ten times the memory.
+            ids, borders = batch.values.to_numpy(), batch.offsets.to_numpy()
+            yield pa.array([pieces.value.decode(ids[start:end]) if valid else None for valid, start, end in
+                            zip(batch.is_valid().to_pylist(), borders[:-1], borders[1:])], pa.string())
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
 

@@ -8,8 +8,9 @@ larger set stays only if its log-likelihood gains more than a penalty that
 grows with the logarithm of the text's length.
 
 Texts that are null or hold no letter are ``und`` with score 0. The model has
-one row of ``SLOTS`` probabilities for each language. Without any labelled
-document every text is ``und``.
+a probability for every language and trigram that was seen, and one for all
+trigrams that were not. Three bytes bound their number, and so its size. Without
+any labelled document every text is ``und``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from posttrends.llm.grams import Counter, fold, grams
 from posttrends.llm.store import read
 
 N = 3
-SLOTS = 65_521
 SMOOTHING = 0.5
 PENALTY = 3.0  # trigrams overlap, so each byte is evidence about three times
 LETTER = re.compile(r"[^\W\d_]")
@@ -36,10 +36,10 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counters: dict[str, Counter] = {}
     for frame in frames:
         for text, lang in zip(frame["text"], frame["lang"]):
-            counters.setdefault(lang, Counter(1)).add(grams(text, N) % SLOTS, 0)
+            counters.setdefault(lang, Counter(1)).add(grams(text, N), 0)
     for lang, counter in counters.items():
-        slots, counts = counter.merge()
-        yield pd.DataFrame({"lang": lang, "slot": slots, "n": counts[:, 0]})
+        keys, counts = counter.merge()
+        yield pd.DataFrame({"lang": lang, "gram": keys, "n": counts[:, 0]})
 
 
 def mixture(counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
@@ -70,13 +70,14 @@ def mixture(counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
 
 def _predictor(model):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, table = model.value
+        names, known, table = model.value
 
         def predict(text: str | None) -> tuple[str, float, dict[str, float]]:
             if not names or not text or not LETTER.search(text):
                 return "und", 0.0, {}
-            slots, counts = np.unique(grams(text, N) % SLOTS, return_counts=True)
-            weights = mixture(counts.astype(float), table[:, slots])
+            found, counts = np.unique(grams(text, N), return_counts=True)
+            at = np.searchsorted(known, found)
+            weights = mixture(counts.astype(float), table[:, np.where(known[at] == found, at, len(known) - 1)])
             top = int(weights.argmax())
             return names[top], min(1.0, float(weights[top])), {names[i]: float(weights[i]) for i in np.flatnonzero(weights)}
 
@@ -94,12 +95,15 @@ def languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                        fold(id_col).alias("part"))
     counts = (docs.where("part > 0 and lang is not null").select("text", "lang")
-              .mapInPandas(_counted, "lang string, slot bigint, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+              .mapInPandas(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .toPandas())
     names = sorted(counts["lang"].unique())
-    table = np.full((len(names), SLOTS), SMOOTHING)
-    table[np.searchsorted(names, counts["lang"]) if names else [], counts["slot"].to_numpy(np.int64)] += counts["n"].to_numpy(float)
-    model = docs.sparkSession.sparkContext.broadcast((names, table / table.sum(axis=1, keepdims=True)))
+    seen = counts["gram"].to_numpy(np.int64)
+    known = np.append(np.unique(seen), np.iinfo(np.int64).max)  # the last column stands for all others
+    table = np.full((len(names), len(known)), SMOOTHING)
+    if names:
+        table[np.searchsorted(names, counts["lang"]), np.searchsorted(known, seen)] += counts["n"].to_numpy(float)
+    model = docs.sparkSession.sparkContext.broadcast((names, known, table / table.sum(axis=1, keepdims=True)))
     kind = docs.schema["id"].dataType.simpleString()
     found = docs.select("id", "part", "text").mapInPandas(
         _predictor(model), f"id {kind}, part bigint, lang string, score double, shares map<string, double>")

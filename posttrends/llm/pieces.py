@@ -40,6 +40,9 @@ class Pieces:
             self.texts[i] = text.encode()
         for b, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([b])
+        self.joined = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.sizes = np.array([len(text) for text in self.texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         order = np.empty(size, np.int64)
         order[np.argsort([-model.get_score(i) for i in range(size)], kind="stable")] = np.arange(size)
 
@@ -103,6 +106,8 @@ class Pieces:
             a, b, at = np.where(back_a, self.right[a], a)[more], np.where(back_a, b, self.left[b])[more], at[more]
         return good
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace")[1:]
+        sizes = self.sizes[ids]
+        place = np.arange(sizes.sum()) + np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)
+        return self.joined[place].tobytes().decode(errors="replace")[1:]

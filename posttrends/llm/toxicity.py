@@ -9,14 +9,17 @@ log-likelihoods, for each byte, over all passages of fixed length, so that a
 long text does not hide one abusive sentence; a logistic curve, fitted on labelled documents
 that the models have not seen, turns it into a probability.
 
-The n-gram counts cover all labelled documents outside the held-out fold and
-the calibration fold. Every n-gram keeps its own ratio. Tasks receive the ratios
+The n-gram counts cover the labelled documents outside the held-out fold and
+the calibration fold; beyond ``LABELLED`` labels, a sample of that size by the
+hash of their ids. Its labels go to all tasks, so that no text is moved to its label. Every n-gram keeps its own ratio. Tasks receive the ratios
 as sorted arrays; where these would outgrow a task's memory, they are joined
 with the n-grams of the texts instead, with the same scores.
 
 Null and empty texts get the score of a text without evidence. Ids that repeat
 among the labels count as toxic if any of their rows is; labels that are null
-are ignored. Without any label of either class every score is 0.
+are ignored. The curve is fitted on the calibration fold, or on all labelled
+documents where that fold lacks toxic ones. Without any label of either class
+every score is 0.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from posttrends.llm.store import read, stored, without
 ORDER = 4
 DISCOUNT = 1.0
 PASSAGE = 12  # bytes over which the likelihoods are compared
+LABELLED = 250_000  # labelled documents that the models learn from, about; with fewer labels, from all
 HELD = 8_000_000  # ratios that every task can hold, 12 bytes each
 BIN = 0.002  # width of the score classes on which the logistic curve is fitted
 
@@ -174,12 +178,16 @@ def _scored(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
                        fold(id_col).alias("part"))
     marks = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
              .agg(F.max(label_col).cast("int").alias("toxic")).withColumn("part", fold("id")).where("part > 0"))
-    known = docs.where("part > 1").join(marks.drop("part"), "id").select("text", "toxic")
+    share = min(1.0, LABELLED / max(1, marks.where("part > 1").count()))
+    sample = marks.where("part > 1").where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("id", "toxic")
+    known = docs.where("part > 1").join(F.broadcast(sample), "id").select("text", "toxic")
     counts = stored(known.mapInPandas(_counted, "gram bigint, n0 bigint, n1 bigint").groupBy("gram")
                     .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "grams")
     raw = stored(_scores(docs, stored(_ratios(counts), "ratios"), held), "scores")
-    bins = (raw.where("part = 1").join(marks, ["id", "part"]).groupBy(F.round(F.col("raw") / BIN).cast("int").alias("bin"))
-            .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))).toPandas()
+    marked = raw.join(marks.drop("part"), "id").groupBy("part", F.round(F.col("raw") / BIN).cast("int").alias("bin"))
+    bins = marked.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("part > 0").toPandas()
+    fresh = bins[bins["part"] == 1]
+    bins = fresh if 0 < fresh["toxic"].sum() < fresh["n"].sum() else bins
     if not bins["toxic"].sum() or counts.where("n1 > 0").isEmpty():
         score = F.lit(0.0)
     else:

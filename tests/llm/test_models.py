@@ -3,11 +3,13 @@
 import os
 import random
 import re
+from zlib import crc32
 
 import pytest
 import sentencepiece
 
 import corpus_pipeline
+from posttrends.llm import toxicity as toxicity_module
 from posttrends.llm.encoding import decoded, encoded
 from posttrends.llm.language import languages
 from posttrends.llm.pages import extracted, main_text
@@ -44,8 +46,6 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in rows) >= 0.98 * len(rows)
 
 
-@pytest.mark.xfail(reason="reaches 0.97: inside a word whose letters follow each other nowhere else, the shared "
-                          "backoff favours neither class, so only the word's first letters count")
 def test_toxicity_of_words_unlike_all_others(spark):
     """Invented words stand for abuse."""
     rng = random.Random(4)
@@ -96,6 +96,16 @@ def test_each_byte_run_keeps_its_own_ratio(spark):
     assert all((held[i] >= 0.5) == (i % 4 == 0) for i in range(400))
 
 
+@pytest.mark.parametrize("labelled", [250_000, 150])
+def test_toxicity_where_one_fold_lacks_toxic_labels(spark, monkeypatch, labelled):
+    """Made-up texts; the fold on which scores are calibrated holds ordinary ones only."""
+    monkeypatch.setattr(toxicity_module, "LABELLED", labelled)
+    toxic = [i for i in range(900) if crc32(str(i).encode()) % 5 != 1][::3]
+    docs = make_docs(spark, [(i, "you vile grobbler go away" if i in toxic else f"a calm note number {i % 50}") for i in range(900)])
+    marks = spark.createDataFrame([(i, int(i in toxic)) for i in range(900)], "doc_id bigint, toxic int")
+    assert all((r.score >= 0.5) == (r.id in toxic) for r in toxicity(docs, marks).collect())
+
+
 def test_toxicity_without_labels_or_rows(spark, odd, empty):
     marks = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert {r.score for r in toxicity(odd, marks).collect()} == {0.0}
