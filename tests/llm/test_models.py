@@ -7,6 +7,8 @@ from zlib import crc32
 
 import pytest
 import sentencepiece
+from hypothesis import given
+from hypothesis import strategies as st
 
 import corpus_pipeline
 from posttrends.llm import toxicity as toxicity_module
@@ -161,6 +163,31 @@ def test_main_text_without_an_article_keeps_short_sections():
     assert found == [LONG.strip()] * 6 + [SHORT] * 6
 
 
+PROSE = "Enough words to look like the prose of an article. " * 3
+
+
+@pytest.mark.parametrize("html, expected", [
+    (f"<![foo[x]]><p>{PROSE}", [PROSE]),
+    (f"<p class='ad'>BUY<p>{PROSE}<p>{PROSE}", [PROSE, PROSE]),
+    (f"<ul><li class='share'>Share<li>{PROSE}<li>Two</ul>", [PROSE, "Two"]),
+    (f"<article><table><tr><td class='ad'>BUY<td>{PROSE}<tr><td>Two</table></article>", [PROSE, "Two"]),
+    (f"<p>{PROSE}<span class='advert'>BUY <b>NOW</b></span> end", [PROSE + "end"]),
+    (f"<form><input><article><p>{PROSE}</article><label>Name</label></form>", [PROSE]),
+])
+def test_main_text_of_broken_markup(html, expected):
+    assert main_text(html) == "\n".join(text.strip() for text in expected)
+
+
+@given(st.lists(st.sampled_from(["<", "</", ">", "<!", "<![", "]]>", "<!--", "-->", "<?", "p", "td", " class='ad'", '"', "&#", "<p>",
+                                 "</p>", "<table>", "<td>", "<form>", "<script", "<article>", "word ", "/>"]), max_size=30))
+def test_main_text_never_raises(parts):
+    main_text("".join(parts))
+
+
+def test_main_text_of_deep_unclosed_elements():
+    assert main_text("<div>word" * 50_000).count("word") == 50_000
+
+
 def test_extracted_keeps_columns_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None), (None, PAGE)], "page_id int, html string")
     assert extracted(pages).columns == ["page_id", "html", "text"]
