@@ -9,7 +9,8 @@ to the tasks; its false positives cost space, never a match.
 A benchmark item is cut into windows of consecutive words. For each window the
 lists are intersected from its rarest term on: that term's postings, adjusted
 by its offset, give candidate starts, and the other terms' postings, adjusted
-by theirs, must agree. With ``slack`` above 0 each of them may stand up to that
+by theirs, must agree. A text's postings lie in stretches of ``STRETCH`` words,
+so a start is compared with those near it only. With ``slack`` above 0 each of them may stand up to that
 many words off, which returns proximity matches.
 
 Null texts and texts without words have no windows. Each row of ``docs`` is
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from posttrends.llm.store import read, stored, without
 from posttrends.llm.words import ALPHANUMERIC, WordHasher, mix
 
+STRETCH = 64  # words, or more where windows are longer
 FILTER_BITS = 1 << 23  # a megabyte, whatever the size of the benchmark
 
 
@@ -58,12 +60,21 @@ def _filter(terms: DataFrame) -> np.ndarray:
     return out
 
 
-def _postings(known, shortest: int, slack: int):
+def _stretches(at: np.ndarray, stretch: int, n: int, slack: int) -> tuple[np.ndarray, ...]:
+    """Numbers of the stretches in which a match may start, and for each the
+    first and the number of the postings that such a match may use."""
+    ends = np.concatenate([at - n - slack, at + slack]) // stretch
+    ends = np.unique(ends[ends >= 0])
+    first = np.searchsorted(at, ends * stretch - slack)
+    return ends, first, np.searchsorted(at, (ends + 1) * stretch + n + slack) - first
+
+
+def _postings(known, shortest: int, slack: int, stretch: int, n: int):
     """Per text its number of words and the postings that may take part in a match."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bits = WordHasher(ALPHANUMERIC), np.unpackbits(np.frombuffer(known.value, np.uint8)).astype(bool)
         for batch in batches:
-            counts, terms, places = [], [], []
+            counts, terms, places, near = [], [], [], []
             for text in batch["text"].to_pylist():
                 words = hasher(text)
                 held = np.logical_and.reduce([bits[slot] for slot in _slots(words)])
@@ -71,9 +82,11 @@ def _postings(known, shortest: int, slack: int):
                 counts.append(len(words))
                 terms.append(words[at].view(np.int64))
                 places.append(at.astype(np.int32))
+                near.append([x.astype(np.int32) for x in _stretches(at, stretch, n, slack)])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["mark"], pa.array(counts, pa.int64()), pa.array(terms, pa.list_(pa.int64())),
-                 pa.array(places, pa.list_(pa.int32()))], ["id", "mark", "n_words", "terms", "places"])
+                 *[pa.array(x, pa.list_(pa.int32())) for x in (places, *zip(*near))]],
+                ["id", "mark", "n_words", "terms", "places", "stretch", "first", "size"])
     return run
 
 
@@ -108,10 +121,12 @@ def find_passages(docs: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
         .withColumn("window", F.xxhash64("terms")), "windows")
     shortest = windows.agg(F.min("length")).first()[0] or n
 
+    stretch = max(STRETCH, n + 2 * slack)
     known = spark.sparkContext.broadcast(
         _filter(items.select(F.explode("terms").alias("term")).distinct()).tobytes())
-    rows = stored(docs.mapInArrow(_postings(known, shortest, slack),
-                                  f"id {kind}, mark bigint, n_words bigint, terms array<bigint>, places array<int>")
+    rows = stored(docs.mapInArrow(_postings(known, shortest, slack, stretch, n),
+                                  f"id {kind}, mark bigint, n_words bigint, terms array<bigint>, places array<int>, "
+                                  "stretch array<int>, first array<int>, size array<int>")
                   .withColumn("row", F.monotonically_increasing_id()), "index")
     postings = (rows.where("size(terms) > 0")
                 .select("row", F.explode(F.arrays_zip("terms", "places")).alias("p"))
@@ -124,9 +139,12 @@ def find_passages(docs: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
               .select("window", "length", "key.offset", "key.term"))
     starts = (postings.join(rarest, "term").select("row", "window", "length", (F.col("at") - F.col("offset")).alias("start"))
               .where("start >= 0"))
-    # All other lists are checked within the row, whose postings lie together.
-    held = rows.where("size(terms) > 0").select("row", F.arrays_zip("terms", "places").alias("held"))
-    found = starts.join(windows.select("window", "items", "terms"), "window").join(held, "row")
+    # All other lists are checked within the stretch, whose postings lie together.
+    held = (rows.select("row", "terms", "places", F.explode(F.arrays_zip("stretch", "first", "size")).alias("s"))
+            .select("row", "s.stretch", F.arrays_zip(*[F.slice(x, F.col("s.first") + 1, F.col("s.size")).alias(x)
+                                                       for x in ("terms", "places")]).alias("held")))
+    found = (starts.withColumn("stretch", F.floor(F.col("start") / stretch).cast("int"))
+             .join(windows.select("window", "items", "terms"), "window").join(held, ["row", "stretch"]))
     near = F.filter("held", lambda p: p["places"].between(
         F.col("start") - slack, F.col("start") + F.col("length") + slack - 1))
     agrees = F.forall(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.exists("near", lambda p: (

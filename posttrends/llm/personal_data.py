@@ -16,6 +16,8 @@ Everything runs as built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,27 +37,65 @@ ROUNDS = 3
 SUPPORT = 5
 CONFIDENT = 0.9
 BEFORE = 80  # characters in which the two words before a value are looked for
+BLOCK = 256
+SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` in arrays of ``BLOCK``, so that no step copies a long array."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(BLOCK)))
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """``(start, end, value)`` of all matches of ``pattern``."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    kind = "struct<at:int,out:array<struct<start:int,end:int,value:string>>>"
+    """``(start, end, value, before)`` of all matches of ``pattern``; ``before``
+    is the end of the text before the match."""
+    state = f"struct<at:int,last:string,out:{SPANS}>"
+
+    def add(state_: Column, match: Column) -> Column:
+        start = state_["at"] + F.length(match["gap"])
+        before = F.right(F.concat(state_["last"], match["gap"]), F.lit(BEFORE))
+        one = F.struct(start.alias("start"), (start + F.length(match["value"])).alias("end"), match["value"].alias("value"), before.alias("before"))
+        return _with(one, lambda x: F.struct(
+            x["end"].alias("at"), F.right(F.concat(x["before"], x["value"]), F.lit(BEFORE)).alias("last"),
+            F.concat(state_["out"], F.array(x)).alias("out")).cast(state))
 
-    def add(state: Column, i: Column) -> Column:
-        value = F.get(found, i)
-        start = state["at"] + F.length(F.get(between, i))
-        end = start + F.length(value)
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))
-        return F.struct(end.alias("at"), F.concat(state["out"], one).alias("out")).cast(kind)
+    def add_block(done: Column, block: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        start = F.struct(F.coalesce(last["at"], F.lit(0)).alias("at"), F.coalesce(last["last"], F.lit("")).alias("last"),
+                         F.array().alias("out")).cast(state)
+        return F.concat(done, F.array(F.aggregate(block, start, add)))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().alias("out")).cast(kind)
-    return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), empty, add, lambda state: state["out"])
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    matches = _with(found, lambda values: F.arrays_zip(values.alias("value"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)).alias("gap")))
+    return F.flatten(F.transform(F.aggregate(_with(matches, _blocks), F.array().cast(f"array<{state}>"), add_block), lambda x: x["out"]))
 
 
 def _found(text: Column, pattern: str) -> Column:
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans(text, pattern)).otherwise(nothing)
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans(text, pattern)).otherwise(F.array().cast(SPANS))
+
+
+def _apart(some: Column, others: Column) -> Column:
+    """The spans of ``some`` that overlap none of ``others``; each block is
+    compared with the blocks that it overlaps."""
+    def bounds(block: Column) -> Column:
+        return F.struct(F.array_min(F.transform(block, lambda x: x["start"])).alias("start"),
+                        F.array_max(F.transform(block, lambda x: x["end"])).alias("end"), block.alias("spans"))
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def rest(block: Column, known: Column) -> Column:
+        near = F.flatten(F.transform(F.filter(known, lambda b: overlap(b, block)), lambda b: b["spans"]))
+        return _with(near, lambda spans_: F.filter(block["spans"], lambda x: ~F.exists(spans_, lambda k: overlap(k, x))))
+
+    blocks = lambda items: F.transform(_with(items, _blocks), bounds)
+    return _with(blocks(others), lambda known: F.flatten(F.transform(blocks(some), lambda block: rest(block, known))))
 
 
 def _luhn(value: Column) -> Column:
@@ -110,19 +150,15 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.select("id", "text", *[found.alias(kind) for kind, found in by_form(F.col("text")).items()],
                        _found(F.col("text"), VALUE).alias("other"))
 
-    def seeds(kind: str) -> Column:
-        return F.transform(kind, lambda x: F.struct(F.lit(kind).alias("seed"), *[x[c].alias(c) for c in ("start", "end", "value")]))
-
-    unknown = F.filter("other", lambda x: ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
-
-    def place(x: Column, seed: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(F.lit(1), x["start"] - BEFORE + 1), F.least(x["start"], F.lit(BEFORE)))
-        return F.struct(seed.alias("seed"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
-                        F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)).alias("context"))
+    def places(spans_: str | Column, seed: Column) -> Column:
+        return F.transform(spans_, lambda x: F.struct(
+            seed.alias("seed"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
+            F.lower(F.regexp_extract(x["before"], r"(\S+\s+\S+)\s*$", 1)).alias("context")))
 
-    rows = rows.withColumn("known", F.concat(*map(seeds, KINDS))).select("id", F.concat(
-        F.transform("known", lambda x: place(x, x["seed"])),
-        F.transform(unknown, lambda x: place(x, F.lit(None).cast("string")))).alias("places"))
+    ends = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))
+    known = F.array_sort(F.concat(*[F.transform(kind, ends) for kind in KINDS]))
+    rows = rows.select("id", F.concat(*[places(kind, F.lit(kind)) for kind in KINDS],
+                                      places(_apart(F.col("other"), known), F.lit(None).cast("string"))).alias("places"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "places")
     places = rows.select("row", F.inline("places"))
     more = (places.where("seed is null").join(_confident(places), "value")

@@ -44,6 +44,11 @@ def test_contamination_equals_brute_force(spark):
     assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {i for i, _, hit, _ in expected if not hit}
 
 
+def test_contamination_of_a_text_with_very_many_matches(spark):
+    docs = make_docs(spark, [(1, "word " * 100_000)])
+    assert [tuple(r) for r in contamination(docs, spark.createDataFrame([("a", "word")], ITEM)).collect()] == [(1, 100_000, 100_000, ["a"])]
+
+
 def test_proximity_matches_allow_words_to_stand_off(spark):
     items = spark.createDataFrame([("a", "red green blue black white")], ITEM)
     docs = make_docs(spark, [(1, "red green blue black white"), (2, "red green very blue black white"), (3, "white red green blue"),
@@ -102,6 +107,30 @@ def test_personal_data_by_form(spark):
     assert part(6) == [(0, "a@b.cd")]
 
 
+def plain_spans(text):
+    """The spans of every kind by plain regular expressions."""
+    digits = lambda value: re.sub("[^0-9]", "", value)
+
+    def luhn(number):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+             (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15)]
+    return [(i, *m.span()) for i, (pattern, check) in enumerate(kinds) for m in re.finditer(pattern, text) if check(m[0])]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    rng = random.Random(3)
+    parts = ["a", "b.c", "@", ".", "-", " ", "  ", "+", "1", "25", "255", "300", "(", ")", "_", "é", "🎉", "\n", "4111 1111 1111 1111",
+             "4111-1111", "10.0.0.1", "x@y.zz", "+49 30 1234"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(600)]
+    texts += ["a1@b.cd +49 30 1234567 " * 1500, "4111 1111 1111 1111, 10.0.0.1 " * 700]  # more matches than a block holds
+    found = {r.id: [tuple(s) for s in r.base] for r in personal_data(make_docs(spark, enumerate(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == [plain_spans(text) for text in texts]
+
+
 def test_personal_data_by_context(spark):
     """Invented numbers without a plus sign follow the words that phone numbers follow."""
     rows = [(i, f"please call me +49 30 10{i:04d}") for i in range(60)] + [(99, "please call me 030-555-0199"), (100, "version of 030-555-0200")]
