@@ -4,12 +4,13 @@ Every micro-batch is decoded once and written under its own ``batch=<id>``
 folder with overwrite semantics, so a batch that is replayed after a failure
 replaces its own output instead of adding to it.
 
-Reports come from stored counts, not from rows. For each hour that a batch
-touches, the job reads the hour's counts so far, adds those of the batch and
-writes the sum as the hour's new counts. What a batch reads thus depends on the
-hours it touches, not on the number of batches before it. The state after each
-batch (the newest counts of every hour and the greatest post time) is one small
-file, from which a restarted query goes on.
+Reports come from stored counts, not from rows. Each batch adds its own counts,
+in one folder, and the state remembers which batches hold counts of each hour.
+Once an hour has ``PARTS`` of them, the next batch that touches it writes their
+sum. What a batch reads thus depends on the hours it touches, not on the number
+of batches before it. The state after each batch (the places of every hour's
+counts and the greatest post time) is one small file, from which a restarted
+query goes on.
 
 * an hour is emitted once it closes, i.e. once a post later than its end plus
   the lateness allowance has arrived;
@@ -22,10 +23,11 @@ Report emissions form a versioned log: each micro-batch writes the hours it
 emits into one ``version=<n>`` folder, and readers keep the newest version
 of each report and hour, so a rebuild never leaves a mix of old and new rows.
 
-Outputs under ``work_dir``: ``flat`` (authors, hashtags, tokens, statuses and
-quarantine rows, by table and hour), ``late``, ``kinds`` (lines per ingest
-hour and kind), ``counts``, ``state`` and ``reports``; post volume is computed
-from ``flat`` when read.
+Outputs under ``work_dir``: ``flat`` (authors, hashtags, tokens and statuses, by
+table and hour), ``quarantine``, ``late``, ``kinds`` (lines per ingest hour and
+kind), ``counts``, ``state`` and ``reports``; post volume is computed from
+``flat`` when read. Only ``flat`` has a folder for every hour: small files cost
+more than the rows in them.
 """
 
 from __future__ import annotations
@@ -44,9 +46,11 @@ from posttrends.sources import feed as raw
 from posttrends.sources import sinks
 
 FLAT_SCHEMA = ("line_id bigint, pos int, ts timestamp, value string, id bigint, archive_file string, "
-               "received_at timestamp, reason string, table string, hour string, batch bigint")
-COUNT_SCHEMA = "table string, value string, n bigint, hour string, batch bigint"
-STATE_SCHEMA = "hour string, counts bigint, max_ts bigint"
+               "batch bigint, table string, hour string")
+QUARANTINE_SCHEMA = "line_id bigint, archive_file string, received_at timestamp, value string, reason string"
+COUNT_SCHEMA = "table string, hour string, value string, n bigint, batch bigint"
+STATE_SCHEMA = "hour string, counts array<bigint>, max_ts bigint"
+PARTS = 8  # batches that may hold counts of one hour before they are added up
 TOP_TOKENS = 100
 REPORT_SCHEMA = "report string, hour string, key string, n bigint, rank int, version bigint"
 
@@ -61,9 +65,7 @@ class FeedStreamJob:
         self.watch_terms = watch_terms
         self.stop_words = stop_words
         self.lateness = int(lateness_hours * HOUR_MICROS)
-        # Counts that this object wrote (hour, batch), and those replaced since, by the batch that did it.
-        self._written: set[tuple[str, int]] = set()
-        self._replaced: dict[str, int] = {}
+        self._written: set[int] = set()  # batches whose counts this object wrote and has not deleted
 
     def path(self, name: str) -> str:
         return os.path.join(self.work, name)
@@ -77,16 +79,16 @@ class FeedStreamJob:
         fs, p = self._fs(path)
         return fs.exists(p)
 
-    def _state(self, batch_id: int) -> tuple[int | None, dict[str, int]]:
+    def _state(self, batch_id: int) -> tuple[int | None, dict[str, list[int]]]:
         """After a batch: the greatest post time so far (epoch micros) and, for
-        every hour with posts, the batch that wrote its newest counts."""
+        every hour with posts, the batches whose counts add up to its own."""
         path = os.path.join(self.path("state"), f"batch={batch_id}")
         if not self._path_exists(path):
             return None, {}
         rows = self.spark.read.schema(STATE_SCHEMA).parquet(path).collect()
         return max((r["max_ts"] for r in rows), default=None), {r["hour"]: r["counts"] for r in rows}
 
-    def _write_state(self, batch_id: int, max_ts: int | None, hours: dict[str, int]) -> None:
+    def _write_state(self, batch_id: int, max_ts: int | None, hours: dict[str, list[int]]) -> None:
         rows = [(hour, counts, max_ts) for hour, counts in sorted(hours.items())]
         (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(os.path.join(self.path("state"), f"batch={batch_id}")))
@@ -96,56 +98,59 @@ class FeedStreamJob:
         end = int(utc(f"{hour}:00:00").timestamp()) * 1_000_000 + HOUR_MICROS + self.lateness
         return max_ts is not None and end <= max_ts
 
-    def _counts(self, hours: dict[str, int]) -> DataFrame:
-        """Counts ``table, hour, value, n`` of each hour as of the given batch."""
-        paths = [os.path.join(self.path("counts"), f"hour={h}", f"batch={b}") for h, b in hours.items()]
-        if not paths:
+    def _counts(self, hours: dict[str, list[int]]) -> DataFrame:
+        """Counts ``table, hour, value, n`` of each hour in the given batches."""
+        places = [(h, b) for h, batches in hours.items() for b in batches]
+        if not places:
             return self.spark.createDataFrame([], "table string, hour string, value string, n bigint")
+        paths = [os.path.join(self.path("counts"), f"batch={b}") for b in sorted({b for _, b in places})]
         df = self.spark.read.schema(COUNT_SCHEMA).option("basePath", self.path("counts")).parquet(*paths)
-        return df.select("table", "hour", "value", "n")
-
-    def _drop_replaced(self, batch_id: int) -> None:
-        """Delete counts that an earlier batch of this run replaced and that this
-        run wrote itself; a replay of the current batch does not need them."""
-        for path in [p for p, replaced_by in self._replaced.items() if replaced_by < batch_id]:
-            fs, p = self._fs(path)
+        wanted = F.broadcast(self.spark.createDataFrame(places, "hour string, batch bigint"))
+        return (df.where(F.col("hour").between(min(hours), max(hours))).join(wanted, ["hour", "batch"], "left_semi")
+                .select("table", "hour", "value", "n"))
+
+    def _drop_replaced(self, batch_id: int, hours: dict[str, list[int]]) -> None:
+        """Delete counts that this object wrote before ``batch_id`` and that no hour
+        needs any more, also if the current batch is replayed."""
+        needed = {b for batches in hours.values() for b in batches}
+        for old in [b for b in self._written if b < batch_id and b not in needed]:
+            fs, p = self._fs(os.path.join(self.path("counts"), f"batch={old}"))
             fs.delete(p, True)
-            del self._replaced[path]
+            self._written.remove(old)
 
     # -- per batch -----------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._drop_replaced(batch_id)
         before, hours = self._state(batch_id - 1)
+        self._drop_replaced(batch_id, hours)
         classified = raw.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            newest = self._write_batch(classified, batch_id, before, hours)
+            self._write_rows(classified, batch_id)
+            self._write_late(classified, batch_id, before)
+            newest, counts = self._write_counts(classified, batch_id, hours)
         finally:
             classified.unpersist()
         now = max([t for t in (before, *newest.values()) if t is not None], default=None)
-        after = hours | dict.fromkeys(newest, batch_id)
+        after = hours | counts
         due = {h: b for h, b in after.items()
                if self._closed(h, now) and (h in newest or not self._closed(h, before))}
         self._emit(due, 2 * batch_id)
         self._write_state(batch_id, now, after)
 
-    def _write_batch(self, classified: DataFrame, batch_id: int, before: int | None,
-                     hours: dict[str, int]) -> dict[str, int]:
-        """Write everything but the reports; returns the hours of the batch's posts
-        with their greatest post time."""
+    def _write_rows(self, classified: DataFrame, batch_id: int) -> None:
+        """Write the flat tables, the quarantined lines and the number of lines by kind."""
         sub = f"batch={batch_id}"
-        # Flat rows land in table=/hour=/batch= folders. Dynamic partition
-        # overwrite replaces only this batch's leaves, so a replayed batch
-        # rewrites its own rows and nothing else.
-        rows = sinks.flat_rows(classified)
-        (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        (sinks.flat_rows(classified).where(F.col("table") != sinks.QUARANTINE).drop("received_at", "reason")
          .hint("rebalance", "table", "hour").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table", "hour", "batch").parquet(self.path("flat")))
-
+         .partitionBy("table", "hour").parquet(os.path.join(self.path("flat"), sub)))
+        (classified.where(F.col("kind").isin("blank", "malformed"))
+         .select("line_id", "archive_file", "received_at", "value", F.col("kind").alias("reason"))
+         .write.mode("overwrite").parquet(os.path.join(self.path("quarantine"), sub)))
         (classified.groupBy(hour_label(hour_start(F.col("received_at"))).alias("ingest_hour"), "kind")
          .agg(F.count(F.lit(1)).alias("lines"))
          .write.mode("overwrite").parquet(os.path.join(self.path("kinds"), sub)))
 
+    def _write_late(self, classified: DataFrame, batch_id: int, before: int | None) -> None:
+        """Write the posts that arrived after their hour had closed."""
         posts = classified.where(F.col("kind") == "post").select("line_id", "id", "ts", "received_at")
         seen = running_max_before(posts, ["received_at", "line_id"], "ts", "_prior")
         prior = F.greatest(F.unix_micros("_prior"), F.lit(before).cast("bigint"))
@@ -153,23 +158,23 @@ class FeedStreamJob:
         hour_end = F.unix_micros(hour_start(F.col("ts"))) + F.lit(HOUR_MICROS)
         (marked.where(F.col("watermark").isNotNull() & (hour_end <= F.unix_micros("watermark")))
          .select("line_id", "id", "ts", "received_at", "watermark")
-         .write.mode("overwrite").parquet(os.path.join(self.path("late"), sub)))
+         .write.mode("overwrite").parquet(os.path.join(self.path("late"), f"batch={batch_id}")))
 
+    def _write_counts(self, classified: DataFrame, batch_id: int,
+                      hours: dict[str, list[int]]) -> tuple[dict[str, int], dict[str, list[int]]]:
+        """Write the counts of the batch. Returns, for each hour of its posts, their
+        greatest time and the batches that now hold the hour's counts."""
         # One row per hour of the batch.
-        newest = {r["hour"]: r["t"] for r in posts.groupBy(hour_label(hour_start(F.col("ts"))).alias("hour"))
-                  .agg(F.max(F.unix_micros("ts")).alias("t")).collect()}
-        earlier = {h: b for h, b in hours.items() if h in newest}
-        (sinks.value_counts(rows).unionByName(self._counts(earlier))
-         .groupBy("table", "hour", "value").agg(F.sum("n").alias("n"))
-         .withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "hour")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch").parquet(self.path("counts")))
-        for hour, written in earlier.items():
-            if (hour, written) in self._written:
-                path = os.path.join(self.path("counts"), f"hour={hour}", f"batch={written}")
-                self._replaced[path] = batch_id
-        self._written |= {(hour, batch_id) for hour in newest}
-        return newest
+        newest = {r["hour"]: r["t"] for r in classified.where(F.col("kind") == "post")
+                  .groupBy(hour_label(hour_start(F.col("ts"))).alias("hour")).agg(F.max(F.unix_micros("ts")).alias("t")).collect()}
+        full = {h: hours[h] for h in newest if len(hours.get(h, [])) >= PARTS}
+        counts = sinks.value_counts(sinks.flat_rows(classified))
+        if full:
+            counts = counts.unionByName(self._counts(full)).groupBy("table", "hour", "value").agg(F.sum("n").alias("n"))
+        (counts.hint("rebalance", "hour").sortWithinPartitions("hour")
+         .write.mode("overwrite").parquet(os.path.join(self.path("counts"), f"batch={batch_id}")))
+        self._written.add(batch_id)
+        return newest, {h: [*([] if h in full else hours.get(h, [])), batch_id] for h in newest}
 
     def finish(self) -> None:
         """Emit every hour not yet closed when the input has ended."""
@@ -182,12 +187,13 @@ class FeedStreamJob:
         self._emit({h: b for h, b in hours.items() if not self._closed(h, max_ts)}, 2 * last + 1)
 
     # -- reports -------------------------------------------------------------
-    def _emit(self, hours: dict[str, int], version: int) -> None:
+    def _emit(self, hours: dict[str, list[int]], version: int) -> None:
         """Write the reports of ``hours`` from their counts as one version.
         A replayed batch replaces its version."""
         if not hours:
             return
-        counts = self._counts(hours).withColumn("hour", hour_from_label(F.col("hour")))
+        counts = (self._counts(hours).groupBy("table", "hour", "value").agg(F.sum("n").alias("n"))
+                  .withColumn("hour", hour_from_label(F.col("hour"))))
         tokens = rep.top_k(rep.counted(counts, "tokens", "key"), "key", TOP_TOKENS)
         reports = (rep.reports_from_counts(counts, self.watch_terms, self.stop_words)
                    .unionByName(tokens.withColumn("report", F.lit("tokens"))))
@@ -223,13 +229,12 @@ class FeedStreamJob:
         return latest.select("report", hour_from_label(F.col("hour")).alias("hour"), "key", "n", "rank")
 
     def flat_summary(self) -> DataFrame:
-        df = self._read("flat", FLAT_SCHEMA).where(F.col("table").isin(*sinks.FLAT_TABLES))
+        df = self._read("flat", FLAT_SCHEMA)
         return (df.groupBy("table", "hour").agg(F.count(F.lit(1)).alias("rows"))
                 .select("table", hour_from_label(F.col("hour")).alias("hour"), "rows"))
 
     def quarantine(self) -> DataFrame:
-        df = self._read("flat", FLAT_SCHEMA).where(F.col("table") == sinks.QUARANTINE)
-        return df.select("line_id", "archive_file", "received_at", "value", "reason")
+        return self._read("quarantine", QUARANTINE_SCHEMA).select("line_id", "archive_file", "received_at", "value", "reason")
 
     def late_posts(self) -> DataFrame:
         df = self._read("late", "line_id bigint, id bigint, ts timestamp, received_at timestamp, "

@@ -14,7 +14,7 @@ from posttrends.plans import publish
 from posttrends.plans.feed import feed_reports
 from posttrends.sources import feed as raw
 from posttrends.sources import sinks
-from posttrends.streaming import archive, monitor
+from posttrends.streaming import archive, monitor, pipeline
 from posttrends.streaming.pipeline import FeedStreamJob
 from posttrends.streaming.sources import read_feed_stream
 
@@ -104,6 +104,25 @@ def test_feed_job_restart_and_late_repair(spark, scratch):
     assert sorted(map(tuple, job.reports().collect()), key=str) == want
 
 
+def test_stored_counts_are_added_up_and_need_few_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pipeline, "PARTS", 2)
+    terms, stops = _lists(spark)
+    job = FeedStreamJob(spark, os.path.join(scratch, "out"), terms, stops)
+    # Made-up posts: every batch adds one to each of the same 30 hours.
+    rows = [(30 * b + h, "c001/posts_x", _at(h, b + 1), _post(30 * b + h, _at(h, b), "ana", "#a tram"))
+            for b in range(4) for h in range(30)]
+    lines = spark.createDataFrame(rows, "line_id bigint, archive_file string, received_at timestamp, value string")
+    for b in range(4):
+        job.process_batch(lines.where(F.floor(F.col("line_id") / 30) == b), b)
+    job.finish()
+    want = sorted(map(tuple, feed_reports(raw.parse_posts(lines), terms, stops).collect()), key=str)
+    assert sorted(map(tuple, job.reports().collect()), key=str) == want
+    counts = os.path.join(scratch, "out", "counts")
+    assert sorted(os.listdir(counts)) == ["batch=2", "batch=3"]  # the third holds the sum of the first three
+    files = [f for _, _, names in os.walk(counts) for f in names if f.endswith(".parquet")]
+    assert len(files) < 30
+
+
 def test_archive_stream_exactly_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
