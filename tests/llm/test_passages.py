@@ -91,6 +91,26 @@ def test_lines_of_odd_and_empty_tables(odd, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_longest_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(5)
+    passage = [f"shared {i}" for i in range(11)]  # longer than any power of two that it holds
+    texts = [passage, ["own", *passage[2:], "end"], *([rng.choice("abcd") for _ in range(9)] for _ in range(6))]
+    places = [(d, i) for d, lines in enumerate(texts) for i in range(len(lines))]
+
+    def longest(d, i):
+        return max(n for n in range(len(texts[d]) - i + 1)
+                   if n == 0 or any((e, j) != (d, i) and texts[e][j:j + n] == texts[d][i:i + n] for e, j in places))
+
+    seen, expected = set(), Counter()
+    for d, i in places:
+        if texts[d][i] in seen:
+            expected[d] = max(expected[d], longest(d, i))
+        seen.add(texts[d][i])
+    found = without_repeated_lines(make_docs(spark, [(d, "\n".join(lines)) for d, lines in enumerate(texts)]), n=1)
+    assert {r.doc_id: r.longest_run for r in found.collect()} == {d: expected[d] for d in range(len(texts))}
+    assert expected[1] == 9
+
+
 # All addresses and numbers below are made up for the test.
 PERSONAL = ["mail a.b+c@mail.example.com, a@b.c_d@e.fg or x@y", "10.0.0.1 and 1.2.3.4.5.6.7.8 but not 256.1.1.1",
             "card 4111 1111-1111 1111 or 4111111111111112", "call +1 (555) 010-9999 or +49 30 1234", "", None, "漢字🎉 a@b.cd"]
