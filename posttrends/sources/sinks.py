@@ -74,9 +74,10 @@ def flat_rows(classified: DataFrame) -> DataFrame:
         F.when(is_post, _matches("tokens", tokens_of(F.col("text")))).otherwise(F.array().cast(f"array<{_ROW}>")),
         F.when(bad, F.array(quarantine).cast(f"array<{_ROW}>")).otherwise(F.array().cast(f"array<{_ROW}>")),
     )
-    rows = classified.select(F.explode(parts).alias("r")).select("r.*")
-    when = F.when(F.col("table") == QUARANTINE, F.col("received_at")).otherwise(F.col("ts"))
-    return rows.withColumn("hour", hour_label(hour_start(when)))
+    # All rows of a line share its hour, so the label is made before they fan out.
+    when = F.when(bad, F.col("received_at")).otherwise(F.col("ts"))
+    return (classified.withColumn("_hour", hour_label(hour_start(when)))
+            .select("_hour", F.explode(parts).alias("r")).select("r.*", F.col("_hour").alias("hour")))
 
 
 def value_counts(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ folder with overwrite semantics, so a batch that is replayed after a failure
 replaces its own output instead of adding to it.
 
 Reports come from stored counts, not from rows. Each batch adds its own counts,
-in one folder, and the state remembers which batches hold counts of each hour.
+taken from its flat rows as written, in one folder, and the state remembers which batches hold counts of each hour.
 Once an hour has ``PARTS`` of them, the next batch that touches it writes their
 sum. What a batch reads thus depends on the hours it touches, not on the number
 of batches before it. The state after each batch (the places of every hour's
@@ -168,7 +168,8 @@ class FeedStreamJob:
         newest = {r["hour"]: r["t"] for r in classified.where(F.col("kind") == "post")
                   .groupBy(hour_label(hour_start(F.col("ts"))).alias("hour")).agg(F.max(F.unix_micros("ts")).alias("t")).collect()}
         full = {h: hours[h] for h in newest if len(hours.get(h, [])) >= PARTS}
-        counts = sinks.value_counts(sinks.flat_rows(classified))
+        # Reading the written rows is cheaper than splitting the texts a second time.
+        counts = sinks.value_counts(self._read(os.path.join("flat", f"batch={batch_id}"), FLAT_SCHEMA))
         if full:
             counts = counts.unionByName(self._counts(full)).groupBy("table", "hour", "value").agg(F.sum("n").alias("n"))
         (counts.hint("rebalance", "hour").sortWithinPartitions("hour")

@@ -123,6 +123,20 @@ def test_stored_counts_are_added_up_and_need_few_files(spark, scratch, monkeypat
     assert len(files) < 30
 
 
+def test_a_batch_splits_its_texts_once(spark, scratch, monkeypatch):
+    split = []
+    monkeypatch.setattr(sinks, "flat_rows", lambda lines, run=sinks.flat_rows: split.append(1) or run(lines))
+    terms, stops = _lists(spark)
+    job = FeedStreamJob(spark, os.path.join(scratch, "out"), terms, stops)
+    lines = _all_lines(spark)
+    job.process_batch(lines, 0)
+    job.process_batch(lines.where("value not like '%created_at%'"), 1)  # a batch without posts
+    job.finish()
+    assert len(split) == 2
+    want = sorted(map(tuple, feed_reports(raw.parse_posts(lines), terms, stops).collect()), key=str)
+    assert sorted(map(tuple, job.reports().collect()), key=str) == want
+
+
 def test_archive_stream_exactly_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
