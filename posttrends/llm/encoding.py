@@ -49,8 +49,9 @@ def suffix_array(eights: np.ndarray, count: int, depth: int) -> np.ndarray:
         ranked = key[order]
         rank = np.empty(count, np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], ranked[1:] != ranked[:-1]]))
+        del ranked
         if length >= depth or rank.max(initial=0) == count:
-            return order
+            return order.astype(np.int32)
         later = np.zeros(count, np.int64)
         later[:max(0, count - length)] = rank[length:]
         key, length = rank * (count + 1) + later, 2 * length
@@ -60,9 +61,9 @@ class Matcher:
     """Finds all occurrences of the usable pieces in a text."""
 
     def __init__(self, pieces: Pieces):
-        self.ids = pieces.usable
+        self.ids = pieces.usable.astype(np.int32)
         texts = [pieces.texts[i] for i in self.ids]
-        self.sizes = np.array([len(t) for t in texts])
+        self.sizes = np.array([len(t) for t in texts], np.int32)
         self.depth = -(-self.sizes.max() // 8) * 8
         padded = np.frombuffer(b"".join(t.ljust(self.depth, b"\0") for t in texts), ">u8")
         self.keys = padded.reshape(len(texts), -1).astype(np.uint64)
@@ -76,8 +77,8 @@ class Matcher:
         low, high = self._bound(eights, order, False), self._bound(eights, order, True)
         counts = high - low
         first = np.cumsum(counts) - counts
-        where = np.arange(counts.sum()) - np.repeat(first - low, counts)
-        return order[where], np.repeat(np.arange(len(self.ids)), counts)
+        where = np.arange(counts.sum(), dtype=np.int32) - np.repeat((first - low).astype(np.int32), counts)
+        return order[where], np.repeat(np.arange(len(self.ids), dtype=np.int32), counts)
 
     def _bound(self, eights: np.ndarray, order: np.ndarray, after: bool) -> np.ndarray:
         """For each piece the first suffix that is not smaller, or that is larger."""
@@ -96,36 +97,48 @@ class Matcher:
 
 
 def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words, one after the other, and where each word's begin."""
+    """The ids of all words, one after the other, and where each word's begin.
+
+    Every byte has several edges, so their arrays decide the memory; positions take 32 bits.
+    """
     coded = [word.encode() for word in words]
-    sizes = np.array([len(word) for word in coded])
+    sizes = np.array([len(word) for word in coded], np.int32)
     data = np.frombuffer(b"".join(coded), np.uint8)
-    ends = np.cumsum(sizes)
-    word_of = np.repeat(np.arange(len(words)), sizes)
+    ends = np.cumsum(sizes, dtype=np.int32)
+    word_of = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
 
     start, piece = matcher(data)
     stop, token = start + matcher.sizes[piece], matcher.ids[piece]
     inside = stop <= ends[word_of[start]]
     start, stop, token = start[inside], stop[inside], token[inside]
+    del piece, inside
     # A character that is no piece by itself gets an edge of its own.
-    leads = np.flatnonzero(data & 0xC0 != 0x80)
-    widths = np.diff(leads, append=len(data))
-    width_at = np.zeros(len(data), np.int64)
+    leads = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
+    widths = np.diff(leads, append=np.int32(len(data)))
+    width_at = np.zeros(len(data), np.int32)
     width_at[leads] = widths
     known = np.zeros(len(data), bool)
     known[start[stop - start == width_at[start]]] = True
     rest = ~known[leads]
     start = np.concatenate([start, leads[rest]])
     stop = np.concatenate([stop, leads[rest] + widths[rest]])
-    token = np.concatenate([token, np.full(rest.sum(), OTHER)])
+    token = np.concatenate([token, np.full(rest.sum(), OTHER, np.int32)])
 
     # Every word has a border more than bytes, so borders are numbered apart.
     word = word_of[start]
     source, target = start + word, stop + word
     place = stop - (ends - sizes)[word]
-    order = np.argsort((place * len(data) + stop) << 8 | 255 - (stop - start))  # longest first for each end
+    key = place.astype(np.int64)
+    key *= len(data)
+    key += stop
+    key <<= 8
+    key |= 255 - (stop - start)  # longest first for each end
+    del start, stop, word
+    order = np.argsort(key).astype(np.int32)
+    del key
     source, target, token, place = source[order], target[order], token[order], place[order]
-    groups = np.searchsorted(place, np.arange(1, (sizes.max() if len(sizes) else 0) + 2))
+    del order
+    groups = np.searchsorted(place, np.arange(1, (sizes.max() if len(sizes) else 0) + 2, dtype=np.int32))
     last = np.full(len(data) + len(words), NONE)
     back, total = np.zeros(len(last), np.int64), np.zeros(len(last), np.int64)
     last[ends - sizes + np.arange(len(words))] = START

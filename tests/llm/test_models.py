@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from zlib import crc32
 
 import pytest
@@ -12,10 +13,11 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from posttrends.llm import toxicity as toxicity_module
-from posttrends.llm.encoding import decoded, encoded
+from posttrends.llm.encoding import Matcher, decoded, encode_words, encoded
 from posttrends.llm.language import languages
 from posttrends.llm.pages import extracted, main_text
 from posttrends.llm.piece_counts import counted
+from posttrends.llm.pieces import Pieces
 from posttrends.llm.store import read
 from posttrends.llm.toxicity import drop_toxic, toxicity
 from tests.llm.conftest import ODD, make_docs
@@ -136,6 +138,20 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Sit
 <aside>More</aside><form>Name <input></form><script>var t = "<p>no</p>";</script><footer>&copy; us</footer></body></html>"""
 
 
+def test_encoding_takes_little_memory(model_file):
+    rng = random.Random(1)
+    words = [" " + "".join(rng.choices("etaoinshr", k=8)) for _ in range(40_000)]  # made-up words
+    pieces = Pieces(model_file)
+    matcher = Matcher(pieces)
+    tracemalloc.start()
+    try:
+        encode_words(pieces, matcher, words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 180 * sum(map(len, words))
+
+
 def test_main_text():
     assert main_text(PAGE) == "A & B\nFirst paragraph with bold words and enough text to look like prose.\nShort.\nCafé 一."
     assert [main_text(x) for x in (None, "", "<p>", "plain words", "<div><p>a<p>b")] == ["", "", "", "plain words", "a\nb"]
