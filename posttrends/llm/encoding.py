@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count, islice
+from collections.abc import Callable, Iterator
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from posttrends.llm.pieces import NONE, OTHER, START, Pieces, words_of
 from posttrends.llm.store import read
 
 MODEL = "piece_bpe_32k.model"
-GROUP = 1_500_000     # characters of texts whose words are indexed together
+GROUP = 1_500_000     # bytes of texts, or piece ids, that are handled together
 REMEMBERED = 500_000  # words whose ids are kept for later texts
 
 
@@ -181,17 +182,6 @@ class Encoder:
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        out: list[np.ndarray | None] = []
-        at = 0
-        while at < len(texts):
-            end, size = at, 0
-            while end < len(texts) and size < GROUP:
-                size, end = size + len(texts[end] or ""), end + 1
-            out += self._group(texts[at:end])
-            at = end
-        return out
-
-    def _group(self, texts: list[str | None]) -> list[np.ndarray | None]:
         if len(self.index) > REMEMBERED:
             self._forget()
         index, before = self.index, len(self.index)
@@ -208,15 +198,36 @@ class Encoder:
         return self.ids[np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)]
 
 
+def _groups(batches: Iterator[pa.Array], length: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """Slices whose values have a total ``length`` of about ``GROUP``. Results leave
+    slice by slice, so no task holds those of a whole batch."""
+    for batch in batches:
+        group = np.cumsum(length(batch).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // GROUP
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(group)) + 1, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def encode_batches(pieces: Pieces, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    encoder = Encoder(pieces)
+    for texts in _groups(batches, pc.binary_length):
+        yield pa.array(encoder(texts.to_pylist()), pa.list_(pa.int32()))
+
+
+def decode_batches(pieces: Pieces, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for lists in _groups(batches, pc.list_value_length):
+        # Slices of the flat ids; as Python numbers they would take ten times the memory.
+        ids, borders = lists.values.to_numpy(), lists.offsets.to_numpy()
+        yield pa.array([pieces.decode(ids[start:end]) if valid else None for valid, start, end in
+                        zip(lists.is_valid().to_pylist(), borders[:-1], borders[1:])], pa.string())
+
+
 def encoded(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with a column of the piece ids of each text."""
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(pieces.value)
-        for batch in batches:
-            yield pa.array(encoder(batch.to_pylist()), pa.list_(pa.int32()))
+        yield from encode_batches(pieces.value, batches)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -227,11 +238,7 @@ def decoded(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_c
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            # Slices of the flat ids; as Python numbers they would take ten times the memory.
-            ids, borders = batch.values.to_numpy(), batch.offsets.to_numpy()
-            yield pa.array([pieces.value.decode(ids[start:end]) if valid else None for valid, start, end in
-                            zip(batch.is_valid().to_pylist(), borders[:-1], borders[1:])], pa.string())
+        yield from decode_batches(pieces.value, batches)
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
 

@@ -6,6 +6,7 @@ import re
 import tracemalloc
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from posttrends.llm import toxicity as toxicity_module
-from posttrends.llm.encoding import Matcher, decoded, encode_words, encoded
+from posttrends.llm.encoding import GROUP, Matcher, decode_batches, decoded, encode_batches, encode_words, encoded
 from posttrends.llm.language import languages
 from posttrends.llm.pages import extracted, main_text
 from posttrends.llm.piece_counts import counted
@@ -152,6 +153,16 @@ def test_encoding_takes_little_memory(model_file):
     assert peak < 180 * sum(map(len, words))
 
 
+def test_results_of_a_large_batch_leave_in_parts(model_file):
+    """A task that held all ids of a batch would need several times its texts' memory."""
+    texts = [None, ""] + [f"made-up text {i} " * 4000 for i in range(120)]
+    pieces = Pieces(model_file)
+    parts = list(encode_batches(pieces, iter([pa.array(texts, pa.string())])))
+    assert len(parts) > 3 and max(len(part.values) for part in parts) <= GROUP
+    back = list(decode_batches(pieces, iter([pa.concat_arrays(parts)])))
+    assert len(back) > 1 and [text for part in back for text in part.to_pylist()] == texts
+
+
 def test_main_text():
     assert main_text(PAGE) == "A & B\nFirst paragraph with bold words and enough text to look like prose.\nShort.\nCafé 一."
     assert [main_text(x) for x in (None, "", "<p>", "plain words", "<div><p>a<p>b")] == ["", "", "", "plain words", "a\nb"]
