@@ -126,5 +126,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     marked = docs.withColumn("__mark", fingerprint(F.coalesce(text_col, F.lit(""))))
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__mark") == F.substring("__print", 1, 24))
     single = marked.join(lost.union(again), same, "left_anti").drop("__mark")
+    if again.isEmpty():
+        return single  # spares a second shuffle of all texts
     repeated = marked.join(again, same, "left_semi").dropDuplicates(["__mark", id_col]).drop("__mark")
     return single.union(repeated)

@@ -39,6 +39,14 @@ def test_one_row_of_each_text_stays(odd, empty):
     assert drop_copies(empty).count() == exact_copies(empty).count() == 0
 
 
+def test_texts_of_rows_with_unique_ids_are_joined_once(spark, capsys):
+    left = drop_copies(make_docs(spark, [(i, f"text {i % 7}") for i in range(20)]))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(13, 20))
+    left.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "LeftSemi" not in plan
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(201, 200)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a int, b int")).collect()}
